@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from snaplake.functions.casts import lenient_int
 from snaplake.functions.dates import lenient_date
 from snaplake.operators import project, reshape, serialize
+from snaplake.plans import approx, graph
 from snaplake.plans import controllers as ctl
+from snaplake.plans import history as hist
 from snaplake.plans import quality as qa
-from snaplake.plans.records import classified_lines, snapshot_records
+from snaplake.plans.records import accepted_flat, classified_lines, snapshot_records
 from snaplake.registry import FLAT_DATE_COLUMNS, FLAT_TEXT_COLUMNS, LONG_DATE_COLUMNS, LONG_INT_CASTS
+from snaplake.session import cut_lineage, work_dir
 from snaplake.sources.tables import read_table
 
 
@@ -193,3 +196,96 @@ def project_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nested_to_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serialize.to_json_lines(_nested(spark, tables_dir), ["company_number", "data"], keep=["company_number"])
+
+
+# --- history across stored snapshots -----------------------------------------------------------
+
+
+def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _classified(spark, tables_dir).where(F.col("reason").isNull())
+
+
+def _observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hist.observations(
+        read_table(spark, tables_dir, "psc_current"), _nested(spark, tables_dir), _accepted(spark, tables_dir)
+    )
+
+
+def kind_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hist.kind_counts(
+        read_table(spark, tables_dir, "psc_current"), _nested(spark, tables_dir), _accepted(spark, tables_dir)
+    )
+
+
+def new_controllers_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hist.new_controllers_by_snapshot(_observations(spark, tables_dir))
+
+
+def notification_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hist.notification_lag(_observations(spark, tables_dir))
+
+
+def psc_history_scd2(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the versioned history and write it as a table; returns the table as read back."""
+    history = hist.history_scd2(_observations(spark, tables_dir))
+    target = out_dir or work_dir(spark, "psc_history")
+    history.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def dedup_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hist.dedup_records(accepted_flat(_classified(spark, tables_dir)))
+
+
+def upsert_current(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the newest line snapshot into the current state and write the new state."""
+    merged = hist.upsert_current(read_table(spark, tables_dir, "psc_current"), _records(spark, tables_dir))
+    target = out_dir or work_dir(spark, "psc_current")
+    merged.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+# --- approximate summaries ---------------------------------------------------------------------
+
+
+def approx_birth_year_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_birth_year_quantiles(_records(spark, tables_dir))
+
+
+def approx_controllers_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_controllers_quantiles(_records(spark, tables_dir))
+
+
+def approx_top_localities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_localities(_records(spark, tables_dir))
+
+
+def approx_distinct_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_persons(_records(spark, tables_dir))
+
+
+def approx_distinct_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_companies(_classified(spark, tables_dir))
+
+
+# --- control graph -----------------------------------------------------------------------------
+
+
+def corporate_control_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.corporate_control_edges(_records(spark, tables_dir))
+
+
+def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cut_lineage(graph.corporate_control_edges(_records(spark, tables_dir)))
+
+
+def company_control_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.connected_components(_edges(spark, tables_dir))
+
+
+def ownership_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.ownership_cycles(_edges(spark, tables_dir))
+
+
+def ultimate_controller(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.ultimate_controllers(_edges(spark, tables_dir))
