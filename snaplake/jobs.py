@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 
 from snaplake.functions.casts import lenient_int
 from snaplake.functions.dates import lenient_date
+from snaplake.operators import lines as lines_ops
 from snaplake.operators import project, reshape, serialize
-from snaplake.plans import approx, graph
+from snaplake.plans import approx, graph, ingest, landing
 from snaplake.plans import controllers as ctl
 from snaplake.plans import history as hist
 from snaplake.plans import quality as qa
 from snaplake.plans.records import accepted_flat, classified_lines, snapshot_records
 from snaplake.registry import FLAT_DATE_COLUMNS, FLAT_TEXT_COLUMNS, LONG_DATE_COLUMNS, LONG_INT_CASTS
 from snaplake.session import cut_lineage, work_dir
+from snaplake.sinks import files
+from snaplake.streaming import lines as streams
+from snaplake.sources import parts
 from snaplake.sources.tables import read_table
 
 
@@ -141,6 +145,15 @@ def explode_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reshape.explode_lists(read_table(spark, tables_dir, "embeddings"))
 
 
+# Reference SQL (DuckDB) for explode_lists over the embeddings table.
+EXPLODE_EMBEDDINGS_SQL = """
+SELECT vec_id,
+       unnest(CASE WHEN embedding IS NULL OR len(embedding) = 0 THEN [NULL::FLOAT] ELSE embedding END) AS embedding,
+       label
+FROM embeddings
+"""
+
+
 def normalize_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reshape.normalize_nested(_nested(spark, tables_dir))
 
@@ -160,6 +173,15 @@ def lenient_int_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB) for lenient_int_cast.
+LENIENT_INT_CAST_SQL = """
+SELECT company_number, data['links']['self'] AS link,
+       TRY_CAST(data['date_of_birth']['month'] AS TINYINT) AS month,
+       TRY_CAST(data['date_of_birth']['year'] AS TINYINT) AS year
+FROM psc_nested
+"""
+
+
 def lenient_date_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = _nested(spark, tables_dir)
     return n.select(
@@ -170,6 +192,23 @@ def lenient_date_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _ymd_sql(text: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN TRY_CAST("
+        f"split_part({text}, '-', 1) || '-' || lpad(split_part({text}, '-', 2), 2, '0') || '-' || "
+        f"lpad(split_part({text}, '-', 3), 2, '0') AS DATE) END"
+    )
+
+
+# Reference SQL (DuckDB) for lenient_date_parse.
+LENIENT_DATE_PARSE_SQL = f"""
+SELECT company_number, data['links']['self'] AS link,
+       {_ymd_sql("data['notified_on']")} AS notified_on,
+       {_ymd_sql("data['ceased_on']")} AS ceased_on
+FROM psc_nested
+"""
+
+
 def _nested_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = _nested(spark, tables_dir)
     return project.flat_layout(n.where(F.col("data").isNotNull()))
@@ -190,6 +229,15 @@ def fill_missing_scalars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flat.select("company_number", "link", "ceased", "birth_month", "birth_year")
 
 
+# Reference SQL (DuckDB) for fill_missing_scalars.
+FILL_MISSING_SCALARS_SQL = """
+SELECT company_number, data['links']['self'] AS link, coalesce(data['ceased'], false) AS ceased,
+       coalesce(data['date_of_birth']['month'], 0) AS birth_month,
+       coalesce(data['date_of_birth']['year'], 0) AS birth_year
+FROM psc_nested WHERE data IS NOT NULL
+"""
+
+
 def project_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     return project.project_record(_nested(spark, tables_dir))
 
@@ -289,3 +337,164 @@ def ownership_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ultimate_controller(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.ultimate_controllers(_edges(spark, tables_dir))
+
+
+# --- archives, landing and ingestion -----------------------------------------------------------
+
+# The recorded download responses cover this snapshot of 31 parts, requested from this address.
+RESPONSES_SNAPSHOT = "2026-01-26"
+RESPONSES_PARTS = 31
+RESPONSES_BASE_URL = "https://snapshots.register.example"
+
+
+def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "psc_parts")
+
+
+def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "landed_files")
+
+
+def fetch_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    manifest = parts.snapshot_manifest(spark, RESPONSES_SNAPSHOT, RESPONSES_PARTS, RESPONSES_BASE_URL)
+    st = landing.fetch_status(manifest, _responses(spark, tables_dir), latest=False)
+    return st.select("part", "file_name", "http_status", "n_bytes", "status", "error")
+
+
+def land_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    root = out_dir or work_dir(spark, "raw_zone")
+    return landing.land_snapshot(spark, _responses(spark, tables_dir), root, RESPONSES_SNAPSHOT, RESPONSES_PARTS)
+
+
+def land_raw(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    root = out_dir or work_dir(spark, "raw_zone")
+    return landing.land_raw(_responses(spark, tables_dir), root)
+
+
+def resume_landing(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    root = out_dir or work_dir(spark, "raw_zone")
+    return landing.resume_landing(
+        spark, _listing(spark, tables_dir), _responses(spark, tables_dir), root, RESPONSES_SNAPSHOT, RESPONSES_PARTS
+    )
+
+
+def pending_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.pending_parts(
+        _listing(spark, tables_dir), spark, RESPONSES_SNAPSHOT, RESPONSES_PARTS, base_url=RESPONSES_BASE_URL
+    )
+
+
+def snapshot_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.snapshot_completeness(_listing(spark, tables_dir))
+
+
+def zip_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return parts.archive_members(_responses(spark, tables_dir))
+
+
+def read_zip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.read_zip_lines(_responses(spark, tables_dir), member="stem")
+
+
+def ingest_wide(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return ingest.ingest_wide(spark, _responses(spark, tables_dir), out_dir or work_dir(spark, "ingest_wide"))
+
+
+def ingest_long(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    target = out_dir or work_dir(spark, "ingest_long")
+    return ingest.ingest_long(spark, _responses(spark, tables_dir), target, zone_root=f"{target}/zone")
+
+
+def ingest_wide_from_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    target = out_dir or work_dir(spark, "ingest_wide_from_lines")
+    return ingest.ingest_wide_from_lines(spark, _lines(spark, tables_dir), target)
+
+
+def ingest_long_from_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    target = out_dir or work_dir(spark, "ingest_long_from_lines")
+    return ingest.ingest_long_from_lines(spark, _lines(spark, tables_dir), target)
+
+
+def drop_blank_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines_ops.drop_blank_lines(_lines(spark, tables_dir))
+
+
+def parse_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = _classified(spark, tables_dir)
+    return c.select("source_file", "line_no", "landed_at", "snapshot_date", "company_number", "reason")
+
+
+def split_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, rejected = lines_ops.split_rejects(_classified(spark, tables_dir))
+    return rejected.select("source_file", "line_no", "snapshot_date", "value", "reason")
+
+
+def write_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The flat table of the latest line snapshot written as CSV and read back."""
+    target = out_dir or work_dir(spark, "flat_csv")
+    flat = snapshot_records(_lines(spark, tables_dir)).select(*[f.name for f in ingest.FLAT_SCHEMA.fields])
+    files.write_csv(flat, target)
+    return files.read_csv(spark, target, ingest.FLAT_SCHEMA)
+
+
+def write_parquet(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The long table of the nested snapshot written as Parquet partitioned by snapshot date, read back."""
+    target = out_dir or work_dir(spark, "long_parquet")
+    nested = _nested(spark, tables_dir)
+    flat = reshape.flatten_structs(nested)
+    long = reshape.explode_lists(reshape.cast_types(flat, LONG_INT_CASTS, LONG_DATE_COLUMNS))
+    files.write_parquet(long, target, partition_by=["snapshot_date"])
+    return spark.read.parquet(target)
+
+
+def flatten_event_props(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = read_table(spark, tables_dir, "events").select("event_id", F.col("props").alias("value"))
+    schema = ingest.infer_json_schema(spark, events.where(F.col("value").isNotNull()), work_dir(spark, "event_props"))
+    parsed = events.select("event_id", F.from_json("value", schema).alias("props"))
+    return reshape.flatten_structs(parsed)
+
+
+def unknown_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.unknown_fields(_lines(spark, tables_dir))
+
+
+# --- streaming over the landed lines -----------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    base = work_dir(spark, label)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def _line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.line_stream(spark, tables_dir, file_glob="psc_lines.parquet")
+
+
+def stream_ingest_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_ingest_wide")
+    streams.ingest_wide_stream(_line_stream(spark, tables_dir), out, ck)
+    return spark.read.parquet(f"{out}/flat").drop("batch_id")
+
+
+def stream_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_reject_counts")
+    streams.reject_counts_stream(_line_stream(spark, tables_dir), out, ck)
+    return spark.read.parquet(f"{out}/current")
+
+
+def stream_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_latest_state")
+    streams.latest_state_stream(_line_stream(spark, tables_dir), out, ck)
+    return streams.read_latest_state(spark, out)
+
+
+def stream_dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_dedup_lines")
+    streams.dedup_lines_stream(_line_stream(spark, tables_dir), out, ck)
+    return spark.read.parquet(out).drop("batch_id")
+
+
+def stream_snapshot_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_snapshot_completeness")
+    streams.snapshot_completeness_stream(_line_stream(spark, tables_dir), out, ck)
+    return spark.read.parquet(f"{out}/current")

@@ -36,16 +36,18 @@ def flatten_structs(df: DataFrame, prefix_paths: bool = False, separator: str =
 
     Leaves keep their bare names (data.links.self becomes `self`), in declared order at the
     struct's position; lists are not looked into. A null struct gives null leaves, and the row
-    count is unchanged. When two leaves would share a name (ignoring case, as Spark resolves names)
-    a DuplicateLeafError names both paths, unless `prefix_paths` joins each leaf's path with
-    `separator`. A name containing a dot is kept as it is.
+    count is unchanged. When two leaves would share a name (compared the way the session resolves
+    names: without regard to case unless spark.sql.caseSensitive is on) a DuplicateLeafError names
+    both paths, unless `prefix_paths` joins each leaf's path with `separator`. A name containing a
+    dot is kept as it is.
     """
+    exact = str(df.sparkSession.conf.get("spark.sql.caseSensitive", "false")).lower() == "true"
     cols: list[Column] = []
     seen: dict[str, str] = {}
     for f in df.schema.fields:
         for path, c in _leaves(f.dataType, [f.name], F.col(_quote(f.name))):
             name = separator.join(path) if prefix_paths else path[-1]
-            key = name.lower()
+            key = name if exact else name.lower()
             dotted = ".".join(path)
             if key in seen:
                 raise DuplicateLeafError(f"leaves {seen[key]!r} and {dotted!r} both flatten to {name!r}")

@@ -184,11 +184,11 @@ def _record() -> Column:
     return data
 
 
-def classify_lines(df: DataFrame, value_col: str = "value") -> DataFrame:
+def classify_lines(df: DataFrame, value_col: str = "value", keep_parsed: bool = False) -> DataFrame:
     """Judge each (already trimmed, non-blank) line against the fixed schema.
 
     Adds `reason` (null when accepted), `company_number` and `data` (the typed record; meaningful
-    only for accepted lines). Other columns pass through.
+    only for accepted lines). Other columns pass through; `keep_parsed` also keeps `_parsed`.
     """
     parsed = parse_json_once(df, value_col)
     reason = _reason(value_col)
@@ -198,10 +198,18 @@ def classify_lines(df: DataFrame, value_col: str = "value") -> DataFrame:
         reason.alias("reason"),
         F.when(accepted, _get("company_number", "string")).alias("company_number"),
         F.when(accepted, _record()).alias("data"),
+        *([F.col(_PARSED)] if keep_parsed else []),
     )
     return out
 
 
+def known_paths() -> set[str]:
+    """Every object and leaf path of the fixed record schema."""
+    paths = {"company_number"} | set(RECORD_OBJECTS)
+    paths |= {leaf for _, leaf, _ in FLAT_LAYOUT} | {leaf for leaf, _ in VALIDATED_ONLY}
+    return paths
+
+
 def json_object_lines(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Keep the lines that are exactly one JSON object (any field types), with their VARIANT.
 
