@@ -18,7 +18,13 @@ from snaplake.plans import approx, graph, ingest, landing
 from snaplake.plans import controllers as ctl
 from snaplake.plans import history as hist
 from snaplake.plans import quality as qa
-from snaplake.plans.records import accepted_flat, classified_lines, snapshot_records
+from snaplake.plans.records import (
+    accepted_flat,
+    classified_lines,
+    latest_snapshot_date,
+    latest_snapshot_records,
+    snapshot_records,
+)
 from snaplake.registry import FLAT_DATE_COLUMNS, FLAT_TEXT_COLUMNS, LONG_DATE_COLUMNS, LONG_INT_CASTS
 from snaplake.session import cut_lineage, work_dir
 from snaplake.sinks import files
@@ -39,6 +45,11 @@ def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classified_lines(_lines(spark, tables_dir))
 
 
+def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot records of the latest snapshot only (its lines alone are read)."""
+    return latest_snapshot_records(_lines(spark, tables_dir))
+
+
 # --- controller analyses over snapshot records -------------------------------------------------
 
 
@@ -47,7 +58,7 @@ def controllers_per_company(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def companies_without_individual(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ctl.companies_without_individual(_records(spark, tables_dir))
+    return ctl.companies_without_individual(_latest(spark, tables_dir))
 
 
 def natures_of_control_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,23 +66,23 @@ def natures_of_control_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def birth_decade_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ctl.birth_decade_distribution(_records(spark, tables_dir))
+    return ctl.birth_decade_distribution(_latest(spark, tables_dir))
 
 
 def residence_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ctl.residence_country_counts(_records(spark, tables_dir))
+    return ctl.residence_country_counts(_latest(spark, tables_dir))
 
 
 def persons_with_many_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ctl.persons_with_many_companies(_records(spark, tables_dir), min_companies=3)
+    return ctl.persons_with_many_companies(_latest(spark, tables_dir), min_companies=3)
 
 
 def statement_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ctl.statement_companies(_records(spark, tables_dir))
+    return ctl.statement_companies(_latest(spark, tables_dir))
 
 
 def ceased_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ctl.ceased_consistency(_records(spark, tables_dir))
+    return ctl.ceased_consistency(_latest(spark, tables_dir))
 
 
 def future_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,7 +298,10 @@ def dedup_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_current(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the newest line snapshot into the current state and write the new state."""
-    merged = hist.upsert_current(read_table(spark, tables_dir, "psc_current"), _records(spark, tables_dir))
+    lines = _lines(spark, tables_dir)
+    day = latest_snapshot_date(lines)
+    newest = snapshot_records(lines.where(F.col("snapshot_date") == F.lit(day)))
+    merged = hist.upsert_current(read_table(spark, tables_dir, "psc_current"), newest, day)
     target = out_dir or work_dir(spark, "psc_current")
     merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
@@ -301,11 +315,11 @@ def approx_birth_year_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def approx_controllers_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_controllers_quantiles(_records(spark, tables_dir))
+    return approx.approx_controllers_quantiles(_latest(spark, tables_dir))
 
 
 def approx_top_localities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_top_localities(_records(spark, tables_dir))
+    return approx.approx_top_localities(_latest(spark, tables_dir))
 
 
 def approx_distinct_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -320,11 +334,11 @@ def approx_distinct_companies(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def corporate_control_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.corporate_control_edges(_records(spark, tables_dir))
+    return graph.corporate_control_edges(_latest(spark, tables_dir))
 
 
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cut_lineage(graph.corporate_control_edges(_records(spark, tables_dir)))
+    return cut_lineage(graph.corporate_control_edges(_latest(spark, tables_dir)))
 
 
 def company_control_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -430,21 +444,23 @@ def split_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The flat table of the latest line snapshot written as CSV and read back."""
+    """Every accepted line's flat record (27 columns) written as CSV and read back."""
     target = out_dir or work_dir(spark, "flat_csv")
-    flat = snapshot_records(_lines(spark, tables_dir)).select(*[f.name for f in ingest.FLAT_SCHEMA.fields])
+    flat = accepted_flat(_classified(spark, tables_dir)).select(*[f.name for f in ingest.FLAT_SCHEMA.fields])
     files.write_csv(flat, target)
     return files.read_csv(spark, target, ingest.FLAT_SCHEMA)
 
 
 def write_parquet(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The long table of the nested snapshot written as Parquet partitioned by snapshot date, read back."""
+    """The long table of every line snapshot, with each line's file number, written as Parquet
+    partitioned by snapshot_date and part (replacing only those partitions), and read back."""
     target = out_dir or work_dir(spark, "long_parquet")
-    nested = _nested(spark, tables_dir)
-    flat = reshape.flatten_structs(nested)
-    long = reshape.explode_lists(reshape.cast_types(flat, LONG_INT_CASTS, LONG_DATE_COLUMNS))
-    files.write_parquet(long, target, partition_by=["snapshot_date"])
-    return spark.read.parquet(target)
+    keep = ["snapshot_date", "source_file", "line_no", "part"]
+    long, _ = ingest.long_from_lines(spark, _lines(spark, tables_dir), f"{target}/_staged", keep)
+    with ingest.case_sensitive(spark):
+        files.write_parquet(long, f"{target}/long", partition_by=["snapshot_date", "part"])
+        back = spark.read.parquet(f"{target}/long").select(*[F.col(f"`{c}`") for c in long.columns])
+        return cut_lineage(back)
 
 
 def flatten_event_props(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,6 +56,25 @@ def flatten_structs(df: DataFrame, prefix_paths: bool = False, separator: str =
     return df.select(*cols)
 
 
+def order_fields(schema: T.StructType, layout: dict[str, list[str]], path: str = "") -> T.StructType:
+    """Reorder struct fields by a documented layout, keyed by each object's dotted path.
+
+    Within an object listed in `layout`, the listed names come first in that order and any others
+    follow in their existing order; objects not listed keep their order. Only the schema changes,
+    so this is free to apply to an inferred schema before parsing.
+    """
+    fields = []
+    for f in schema.fields:
+        sub = f"{path}.{f.name}" if path else f.name
+        dtype = order_fields(f.dataType, layout, sub) if isinstance(f.dataType, T.StructType) else f.dataType
+        fields.append(T.StructField(f.name, dtype, f.nullable, f.metadata))
+    wanted = layout.get(path)
+    if wanted:
+        rank = {n: i for i, n in enumerate(wanted)}
+        fields.sort(key=lambda f: (0, rank[f.name]) if f.name in rank else (1, 0))
+    return T.StructType(fields)
+
+
 def explode_lists(df: DataFrame) -> DataFrame:
     """Explode every top-level array column in turn, keeping a null row for a null or empty list.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from snaplake.functions.text import normalize_company_number, normalize_name
 from snaplake.plans.controllers import identifiable_individuals, person_key_columns
-from snaplake.plans.records import is_active, latest_date_only
+from snaplake.plans.records import is_active
 from snaplake.registry import KIND_INDIVIDUAL, NO_DATA
 
 DISTINCT_RSD = 0.01
@@ -40,7 +40,7 @@ def approx_birth_year_quantiles(records: DataFrame) -> DataFrame:
 def approx_controllers_quantiles(records: DataFrame) -> DataFrame:
     """How active controllers spread over the latest snapshot's companies (median, p90, p99, max)."""
     per_company = (
-        latest_date_only(records)
+        records
         .where(is_active())
         .groupBy(normalize_company_number("company_number").alias("company_number"))
         .agg(F.count(F.lit(1)).alias("active"))
@@ -61,7 +61,7 @@ def approx_top_localities(records: DataFrame, k: int = 10) -> DataFrame:
     Counting every locality is one partially aggregated group-by; the top k is then taken without
     a global sort. The counts are exact, which is inside any stated error.
     """
-    latest = latest_date_only(records).where(F.col("locality") != NO_DATA)
+    latest = records.where(F.col("locality") != NO_DATA)
     counts = latest.groupBy(normalize_name("locality").alias("locality")).agg(
         F.count(F.lit(1)).alias("count_estimate")
     )

@@ -1,6 +1,8 @@
 """Analyses of controllers over snapshot records (see snaplake.plans.records).
 
-Every function takes the snapshot-records frame and returns a small result. Grouping by company is
+Every function takes a snapshot-records frame and returns a small result; the functions about
+"the latest snapshot" expect the records of that one snapshot
+(snaplake.plans.records.latest_snapshot_records), so only its lines are ever read. Grouping by company is
 skew-prone (one company may hold a large share of all records), so the company-level results are
 plain aggregations, which Spark pre-aggregates on the map side, never windows or collected lists
 of records.
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.text import normalize_company_number, normalize_name, unicode_trim
-from snaplake.plans.records import is_active, latest_date_only
+from snaplake.plans.records import is_active
 from snaplake.registry import (
     EPOCH,
     FLAT_COLUMNS,
@@ -45,7 +47,7 @@ def controllers_per_company(records: DataFrame) -> DataFrame:
 
 def companies_without_individual(records: DataFrame) -> DataFrame:
     """Companies of the latest snapshot with active controllers, none of them an individual."""
-    latest = latest_date_only(records).where(is_active())
+    latest = records.where(is_active())
     kind = F.col("kind")
     per_company = (
         latest.withColumn("company_number", normalize_company_number("company_number"))
@@ -73,7 +75,7 @@ def natures_of_control_counts(records: DataFrame) -> DataFrame:
 
 def birth_decade_distribution(records: DataFrame) -> DataFrame:
     """Latest snapshot's individuals by birth decade: distinct persons and records."""
-    people = latest_date_only(records).where(F.col("kind") == KIND_INDIVIDUAL)
+    people = records.where(F.col("kind") == KIND_INDIVIDUAL)
     year = F.col("birth_year")
     decade = F.when(year != 0, year - year % 10).cast("int")
     key = F.struct(
@@ -91,7 +93,7 @@ def birth_decade_distribution(records: DataFrame) -> DataFrame:
 
 def residence_country_counts(records: DataFrame) -> DataFrame:
     """Latest snapshot's individuals by country of residence, ignoring case and spacing."""
-    people = latest_date_only(records).where(F.col("kind") == KIND_INDIVIDUAL)
+    people = records.where(F.col("kind") == KIND_INDIVIDUAL)
     country = F.when(F.col("country_of_residence") != NO_DATA, normalize_name("country_of_residence"))
     return people.groupBy(country.alias("country")).agg(F.count(F.lit(1)).alias("records"))
 
@@ -121,7 +123,7 @@ def persons_with_many_companies(records: DataFrame, min_companies: int = 3) -> D
 
     Person-company pairs are made distinct first, so a person's group holds one row per company.
     """
-    people = identifiable_individuals(latest_date_only(records).where(is_active()))
+    people = identifiable_individuals(records.where(is_active()))
     pairs = people.select(
         *person_key_columns(), normalize_company_number("company_number").alias("company_number")
     ).distinct()
@@ -138,7 +140,7 @@ def persons_with_many_companies(records: DataFrame, min_companies: int = 3) -> D
 
 def statement_companies(records: DataFrame) -> DataFrame:
     """Companies of the latest snapshot with a statement and no active controller."""
-    latest = latest_date_only(records).withColumn("company_number", normalize_company_number("company_number"))
+    latest = records.withColumn("company_number", normalize_company_number("company_number"))
     is_statement = F.col("kind") == KIND_STATEMENT
     per_company = latest.groupBy("company_number").agg(
         _count_if(is_statement).alias("statements"),
@@ -151,8 +153,8 @@ def statement_companies(records: DataFrame) -> DataFrame:
 
 
 def ceased_consistency(records: DataFrame) -> DataFrame:
-    """Latest snapshot's records whose ceased flag, cessation date and snapshot date disagree."""
-    latest = latest_date_only(records)
+    """Records (of the latest snapshot) whose ceased flag, cessation date and snapshot date disagree."""
+    latest = records
     epoch = F.lit(EPOCH)
     issue = (
         F.when(F.col("ceased_on") > F.col("snapshot_date"), F.lit("date_in_future"))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.functions.dates import lenient_date
-from snaplake.plans.records import latest_date_only
 from snaplake.registry import EPOCH, FLAT_COLUMNS, NO_DATA
 
 OBSERVATION_COLUMNS = ["link", "snapshot_date", "etag", "kind", "notified_on"]
@@ -183,33 +182,32 @@ def dedup_records(accepted_flat: DataFrame) -> DataFrame:
     )
 
 
-def upsert_current(current: DataFrame, records: DataFrame) -> DataFrame:
-    """Merge the newest line snapshot into the flat current state, keyed by link.
+def upsert_current(current: DataFrame, records: DataFrame, snapshot_date) -> DataFrame:
+    """Merge one snapshot's records (one per link) into the flat current state, keyed by link.
 
-    The state is first reduced to one row per link (latest loaded_on, then greatest etag). Links
-    of the newest snapshot that the state lacks are inserted; links whose etag differs are updated
-    with the new record and its snapshot date as loaded_on; all other state rows stay as they were.
-    `action` says which happened: inserted, updated or unchanged.
+    The state's identical rows are collapsed first. A state link present in the snapshot takes the
+    snapshot's record: 'updated' when the etag differs (loaded_on becomes the snapshot date), else
+    'unchanged' (state row and loaded_on kept). A snapshot link absent from the state is 'inserted'
+    with loaded_on the snapshot date; a state link absent from the snapshot is 'kept'. Nothing is
+    deleted. The link 'No data provided' never matches, on either side. Links compare exactly.
     """
-    state = (
-        current.where(F.col("link") != NO_DATA)
-        .groupBy("link")
-        .agg(F.max_by(F.struct(*[c for c in current.columns if c != "link"]), F.struct("loaded_on", "etag")).alias("_s"))
-        .select("link", "_s.*")
-    )
-    newest = latest_date_only(records).select(*FLAT_COLUMNS, F.col("snapshot_date").alias("loaded_on"))
     cols = FLAT_COLUMNS + ["loaded_on"]
+    state = current.select(*cols).distinct()
+    newest = records.where(F.col("snapshot_date") == F.lit(snapshot_date)).select(
+        *FLAT_COLUMNS, F.col("snapshot_date").alias("loaded_on")
+    )
     old = state.select(*[F.col(c).alias("o_" + c) for c in cols])
     new = newest.select(*[F.col(c).alias("n_" + c) for c in cols])
-    merged = old.join(new, F.col("o_link") == F.col("n_link"), "full_outer")
-    action = (
+    matches = (F.col("o_link") == F.col("n_link")) & (F.col("o_link") != NO_DATA)
+    merged = old.join(new, matches, "full_outer")
+    change = (
         F.when(F.col("o_link").isNull(), F.lit("inserted"))
-        .when(F.col("n_link").isNull(), F.lit("unchanged"))
+        .when(F.col("n_link").isNull(), F.lit("kept"))
         .when(F.col("o_etag") != F.col("n_etag"), F.lit("updated"))
         .otherwise(F.lit("unchanged"))
     )
-    take_new = action.isin("inserted", "updated")
+    take_new = change.isin("inserted", "updated")
     return merged.select(
         *[F.when(take_new, F.col("n_" + c)).otherwise(F.col("o_" + c)).alias(c) for c in cols],
-        action.alias("action"),
+        change.alias("change"),
     )

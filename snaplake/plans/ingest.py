@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 from snaplake.functions.text import unicode_trim
 from snaplake.operators.lines import drop_blank_lines
 from snaplake.operators.project import project_record
-from snaplake.operators.reshape import cast_types, explode_lists, flatten_structs
+from snaplake.operators.reshape import cast_types, explode_lists, flatten_structs, order_fields
 from snaplake.operators.typed import REASON_MALFORMED, classify_lines, is_single_json_object, parse_json_once
-from snaplake.registry import FLAT_LAYOUT, LONG_DATE_COLUMNS, LONG_INT_CASTS
+from snaplake.registry import FLAT_LAYOUT, LONG_DATE_COLUMNS, LONG_INT_CASTS, RECORD_LAYOUT
 from snaplake.session import cut_lineage
 from snaplake.sinks.files import read_csv, write_csv, write_parquet
 from snaplake.sources.parts import archive_lines, parse_part_name, usable_archives
@@ -130,12 +130,16 @@ def infer_json_schema(spark: SparkSession, values: DataFrame, stage_dir: str) ->
         return spark.read.option("samplingRatio", "1.0").json(stage_dir).schema
 
 
-def ingest_long_from_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """Long table from extracted lines of every snapshot, quarantining non-object lines.
+def long_from_lines(
+    spark: SparkSession, lines: DataFrame, stage_dir: str, keep: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """(long, rejects) from extracted lines, before anything is written.
 
-    Writes <out_dir>/rejects (malformed_json lines) and <out_dir>/long (Parquet partitioned by
-    snapshot_date), and returns the long table as read back. Each row carries its line's
-    snapshot_date, source_file and line_no.
+    Blank lines are dropped; lines that are not exactly one JSON object go to `rejects`
+    (source_file, line_no, snapshot_date, value, reason='malformed_json'). One schema is inferred
+    over all other lines (staged once under `stage_dir`), then the records are parsed, flattened,
+    cast by name and exploded. Each long row carries the `keep` columns of its line, after the
+    record's own columns.
     """
     trimmed = spread(lines).withColumn("value", unicode_trim("value")).where(F.length("value") > 0)
     parsed = parse_json_once(trimmed)
@@ -144,20 +148,35 @@ def ingest_long_from_lines(spark: SparkSession, lines: DataFrame, out_dir: str)
     rejects = parsed.where(~is_obj).select(
         "source_file", "line_no", "snapshot_date", "value", F.lit(REASON_MALFORMED).alias("reason")
     )
-    write_parquet(rejects, f"{out_dir}/rejects", partition_by=["snapshot_date"])
-    schema = infer_json_schema(spark, objects, f"{out_dir}/_staged")
-    keep = ["snapshot_date", "source_file", "line_no"]
+    schema = order_fields(infer_json_schema(spark, objects, stage_dir), RECORD_LAYOUT)
     with case_sensitive(spark):
         records = objects.select(*keep, F.from_json("value", schema).alias("r"))
         flat = flatten_structs(records.select("r.*", *[F.col(k).alias(f"__{k}") for k in keep]))
-        casted = cast_types(flat, LONG_INT_CASTS, LONG_DATE_COLUMNS)
-        long = explode_lists(casted)
+        long = explode_lists(cast_types(flat, LONG_INT_CASTS, LONG_DATE_COLUMNS))
         long = long.select(
             *[F.col(f"`{c}`") for c in long.columns if not c.startswith("__")],
             *[F.col(f"__{k}").alias(k) for k in keep],
         )
+    return long, rejects
+
+
+def ingest_long_from_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Long table from extracted lines of every snapshot, quarantining non-object lines.
+
+    Writes <out_dir>/rejects (malformed_json lines) and <out_dir>/long (Parquet partitioned by
+    snapshot_date), and returns the long table as read back. Each row carries its line's
+    snapshot_date, source_file and line_no.
+    """
+    keep = ["snapshot_date", "source_file", "line_no"]
+    long, rejects = long_from_lines(spark, lines, f"{out_dir}/_staged", keep)
+    write_parquet(rejects, f"{out_dir}/rejects", partition_by=["snapshot_date"])
+    with case_sensitive(spark):
         write_parquet(long, f"{out_dir}/long", partition_by=["snapshot_date"])
-        return cut_lineage(spark.read.parquet(f"{out_dir}/long"))
+        back = spark.read.parquet(f"{out_dir}/long").select(*[F.col(f"`{c}`") for c in long.columns])
+        # Field names may differ only in case (Company_Number, company_number); the Parquet
+        # reader resolves them only under case-sensitive analysis, so the read-back is
+        # materialised here rather than re-read later under the session's own setting.
+        return cut_lineage(back)
 
 
 def ingest_long(spark: SparkSession, responses: DataFrame, out_dir: str, zone_root: str | None = None) -> DataFrame:
@@ -182,7 +201,7 @@ def ingest_long(spark: SparkSession, responses: DataFrame, out_dir: str, zone_ro
         raise IngestError("cannot ingest, bad member or line in: " + ", ".join(bad_files))
 
     objects = parsed.drop("_parsed")
-    schema = infer_json_schema(spark, objects, f"{out_dir}/_staged")
+    schema = order_fields(infer_json_schema(spark, objects, f"{out_dir}/_staged"), RECORD_LAYOUT)
     day, part, _ = parse_part_name(F.col("source_file"))
     with case_sensitive(spark):
         records = objects.select(day.alias("__snapshot_date"), part.alias("__part"), F.from_json("value", schema).alias("r"))

@@ -65,10 +65,38 @@ def snapshot_records(lines: DataFrame) -> DataFrame:
     return latest_per_link(accepted_flat(classified_lines(lines)))
 
 
-def latest_date_only(df: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
-    """Rows of the latest date present in `df`, via a scalar subquery evaluated once."""
-    latest = df.select(F.max(date_col)).scalar()
-    return df.where(F.col(date_col) == latest)
+def has_snapshot_records(lines: DataFrame) -> bool:
+    """True when some line yields a snapshot record (accepted, link not 'No data provided').
+
+    Checked before the per-link grouping, so the probe stops at the first such line and needs no
+    shuffle.
+    """
+    return not accepted_flat(classified_lines(lines)).where(F.col("link") != NO_DATA).isEmpty()
+
+
+def latest_snapshot_date(lines: DataFrame):
+    """The latest snapshot date of the lines that has at least one snapshot record, or None.
+
+    The distinct dates are one per delivered snapshot (a few dozen a year), read from the single
+    date column; the probe of each candidate, newest first, normally stops at the first.
+    """
+    dates = sorted((r[0] for r in lines.select("snapshot_date").distinct().collect() if r[0] is not None), reverse=True)
+    for d in dates:
+        if has_snapshot_records(lines.where(F.col("snapshot_date") == F.lit(d))):
+            return d
+    return None
+
+
+def latest_snapshot_records(lines: DataFrame) -> DataFrame:
+    """Snapshot records of the latest snapshot only.
+
+    The date filter is applied to the lines before parsing, so it reaches the Parquet scan and
+    only that snapshot's lines are read and parsed.
+    """
+    d = latest_snapshot_date(lines)
+    if d is None:
+        return snapshot_records(lines.where(F.lit(False)))
+    return snapshot_records(lines.where(F.col("snapshot_date") == F.lit(d)))
 
 
 def is_active() -> Column:

@@ -124,6 +124,31 @@ RECORD_DATE_PATHS: list[str] = [
     "data.verification_details.appointment_verification_statement_due_on",
 ]
 
+# Documented field order of a register record's objects, keyed by the object's path. An inferred
+# schema is put in this order (fields not listed follow in inferred order), so that the long
+# table's columns come out as the register documents them.
+RECORD_LAYOUT: dict[str, list[str]] = {
+    "data": [
+        "name", "kind", "etag", "ceased", "ceased_on", "notified_on", "country_of_residence", "nationality",
+        "natures_of_control", "statement", "description", "is_sanctioned", "notes", "name_elements",
+        "date_of_birth", "address", "identification", "verification_details", "links",
+    ],
+    "data.name_elements": ["forename", "surname", "title", "middle_name"],
+    "data.date_of_birth": ["month", "year"],
+    "data.address": [
+        "address_line_1", "address_line_2", "country", "locality", "postal_code", "premises", "region",
+    ],
+    "data.identification": [
+        "country_registered", "legal_authority", "legal_form", "place_registered", "registration_number",
+    ],
+    "data.verification_details": [
+        "appointment_verification_statement_date", "appointment_verification_statement_due_on",
+        "anti_money_laundering_supervisory_bodies", "identity_verified_on", "appointment_verification_start_on",
+        "appointment_verification_end_on",
+    ],
+    "data.links": ["self"],
+}
+
 # Columns of the extracted-lines table.
 LINE_COLUMNS = ["source_file", "member", "line_no", "snapshot_date", "part", "total_parts", "landed_at", "value"]
 

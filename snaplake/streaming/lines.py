@@ -20,6 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from snaplake.operators.lines import drop_blank_lines
 from snaplake.operators.project import project_record
 from snaplake.operators.typed import classify_lines
+from snaplake.registry import FLAT_COLUMNS
 
 LINE_SCHEMA = T.StructType(
     [
@@ -95,19 +96,16 @@ def ingest_wide_stream(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
 def reject_counts_stream(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Rejected lines per landing hour and reason, maintained as a small running aggregate.
 
-    The state holds one count per (hour, reason); each batch rewrites the whole result table.
+    Windows are one hour long and aligned to whole hours; window_start is the hour's start. The
+    state holds one count per (hour, reason), which is tiny, so there is no watermark and a line
+    landing late still counts in its hour; each batch rewrites the whole result table.
     """
     classified = classify_lines(drop_blank_lines(lines))
     counts = (
         classified.where(F.col("reason").isNotNull())
         .groupBy(F.window(F.col("landed_at").cast("timestamp"), "1 hour").alias("w"), "reason")
         .agg(F.count(F.lit(1)).alias("rejects"))
-        .select(
-            F.col("w.start").cast("timestamp_ntz").alias("hour_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("hour_end"),
-            "reason",
-            "rejects",
-        )
+        .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "reason", "rejects")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -125,9 +123,9 @@ def latest_state_stream(lines: DataFrame, out_dir: str, checkpoint: str) -> None
     """
     classified = classify_lines(drop_blank_lines(lines))
     flat = project_record(
-        classified.where(F.col("reason").isNull()), keep=["snapshot_date", "source_file", "line_no", "landed_at"]
+        classified.where(F.col("reason").isNull()), keep=["snapshot_date", "landed_at", "line_no"]
     ).where(F.col("link") != "No data provided")
-    rest = [c for c in flat.columns if c != "link"]
+    rest = [c for c in FLAT_COLUMNS if c != "link"] + ["snapshot_date"]
     latest = flat.groupBy("link").agg(
         F.max_by(F.struct(*rest), F.struct("snapshot_date", "landed_at", "line_no")).alias("r")
     )
@@ -142,11 +140,8 @@ def read_latest_state(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current record per link: the row written by the highest batch id."""
     changes = spark.read.parquet(out_dir)
     rest = [c for c in changes.columns if c not in ("link", "batch_id")]
-    return (
-        changes.groupBy("link")
-        .agg(F.max_by(F.struct(*rest), F.col("batch_id")).alias("r"))
-        .select("r.company_number", "link", *[f"r.{c}" for c in rest if c != "company_number"])
-    )
+    latest = changes.groupBy("link").agg(F.max_by(F.struct(*rest), F.col("batch_id")).alias("r"))
+    return latest.select(*[F.col("link") if c == "link" else F.col(f"r.{c}") for c in FLAT_COLUMNS], "r.snapshot_date")
 
 
 def dedup_lines_stream(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
@@ -173,7 +168,8 @@ def dedup_lines_stream(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
 
 
 def snapshot_completeness_stream(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Per snapshot date: files arrived (distinct parts), expected parts, first and last arrival.
+    """Per snapshot date: files arrived (distinct parts), expected parts (the largest part count
+    seen), whether they are all there, and the first and last arrival.
 
     The per-snapshot part set is bounded by the snapshot's part count, so it is kept as a set in
     the running aggregate; each batch rewrites the small result table.
@@ -186,12 +182,11 @@ def snapshot_completeness_stream(lines: DataFrame, out_dir: str, checkpoint: str
     )
     result = agg.select(
         "snapshot_date",
+        F.size("_parts").cast("long").alias("files"),
         F.col("total_parts").cast("int").alias("total_parts"),
-        F.size("_parts").cast("int").alias("files_arrived"),
-        F.array_sort(F.array_except(F.sequence(F.lit(1), F.col("total_parts")), F.col("_parts"))).alias("missing"),
+        (F.size("_parts") == F.col("total_parts")).alias("complete"),
         "first_landed",
         "last_landed",
-        (F.size("_parts") >= F.col("total_parts")).alias("complete"),
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
