@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# CSV options that keep text exactly: values are not trimmed, quotes are escaped by doubling,
-# an empty string is written as "" (and so differs from a missing value), dates are ISO.
+# CSV options that keep text exactly: values are not trimmed, a field is quoted only when it holds
+# a comma, quote, CR or LF, quotes inside are doubled, empty text is an empty field, dates are ISO.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "emptyValue": '""',
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
