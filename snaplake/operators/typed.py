@@ -2,8 +2,10 @@
 
 Spark's JSON readers are forgiving: they coerce numbers to text, read "2016" as a date, ignore
 trailing text and accept single quotes. The register's fixed record schema is strict, so each line is
-parsed once into a VARIANT and judged leaf by leaf with `schema_of_variant`, which reports the JSON
-type actually present. Everything runs in the JVM; no Python touches the rows.
+parsed whole into a VARIANT (which exposes trailing text, single quotes and repeated keys) and read
+once more, streaming, into the fixed layout with every leaf kept as a VARIANT; `schema_of_variant`
+then reports the JSON type actually present at each leaf. Everything runs in the JVM inside
+generated code; no Python touches the rows.
 
 A line is accepted when:
   * it is exactly one JSON object: no trailing text, no single quotes, no repeated key;
@@ -16,8 +18,11 @@ The first rule broken names the `reason`: malformed_json, type_mismatch, missing
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snaplake.functions.dates import lenient_date
 from snaplake.registry import FLAT_LAYOUT, RECORD_OBJECTS, VALIDATED_ONLY
@@ -39,14 +44,6 @@ _ACCEPTED_TYPES = {
     "string_list": ("ARRAY<STRING>", "ARRAY<VOID>", "VOID"),
 }
 
-_SPARK_TYPES = {
-    "string": "string",
-    "date": "string",
-    "boolean": "boolean",
-    "int": "int",
-    "string_list": "array<string>",
-}
-
 
 def _path(leaf: str) -> str:
     # The record is the first element of the wrapping array built in parse_json_once.
@@ -61,27 +58,6 @@ def _json_type(leaf: str) -> Column:
     return F.schema_of_variant(_get(leaf, "variant"))
 
 
-def _leaf_ok(leaf: str, kind: str) -> Column:
-    t = _json_type(leaf)
-    ok = t.isNull() | t.isin(*_ACCEPTED_TYPES[kind])
-    if kind == "int":
-        # BIGINT covers every JSON integer; the value must also fit in 32 bits.
-        ok = ok & (t.isNull() | (t == "VOID") | _get(leaf, "int").isNotNull())
-    if kind == "string_list":
-        ok = ok & ~F.coalesce(F.exists(_get(leaf, "array<string>"), lambda x: x.isNull()), F.lit(False))
-    return ok
-
-
-def _object_ok(leaf: str) -> Column:
-    t = _json_type(leaf)
-    return t.isNull() | (t == "VOID") | t.startswith("OBJECT<")
-
-
-def _present(leaf: str) -> Column:
-    t = _json_type(leaf)
-    return t.isNotNull() & (t != "VOID")
-
-
 def parse_json_once(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Parse `value` into a VARIANT column `_parsed`, exactly once per row.
 
@@ -104,103 +80,127 @@ def _is_single_object(value_col: str) -> Column:
     )
 
 
-def _reason(value_col: str) -> Column:
-    types_ok = _leaf_ok("company_number", "string") & _object_ok("data")
-    for leaf in RECORD_OBJECTS[1:]:
-        types_ok = types_ok & _object_ok(leaf)
-    for _, leaf, kind in FLAT_LAYOUT[1:]:
-        types_ok = types_ok & _leaf_ok(leaf, kind)
-    for leaf, kind in VALIDATED_ONLY:
-        types_ok = types_ok & _leaf_ok(leaf, kind)
+def _checked_leaves() -> list[tuple[str, str]]:
+    """Every (path, kind) of a scalar or list leaf that the fixed schema checks."""
+    out = [("company_number", "string")] + [(leaf, kind) for _, leaf, kind in FLAT_LAYOUT[1:]]
+    return out + list(VALIDATED_ONLY)
+
+
+# The typed record as the register's nested layout (dates kept as text).
+RECORD_DDL = (
+    "company_number string, data struct<name: string, kind: string, etag: string, ceased: boolean, "
+    "ceased_on: string, notified_on: string, country_of_residence: string, nationality: string, "
+    "natures_of_control: array<string>, statement: string, "
+    "name_elements: struct<forename: string, surname: string, title: string>, "
+    "date_of_birth: struct<month: int, year: int>, "
+    "address: struct<address_line_1: string, address_line_2: string, country: string, locality: string, "
+    "postal_code: string, premises: string>, "
+    "identification: struct<country_registered: string, legal_authority: string, legal_form: string, "
+    "place_registered: string, registration_number: string>, "
+    "verification_details: struct<appointment_verification_statement_date: string, "
+    "appointment_verification_statement_due_on: string, anti_money_laundering_supervisory_bodies: array<string>>, "
+    "links: struct<self: string>>"
+)
+
+# The same layout with every leaf read as a VARIANT: one streaming JSON read gives each leaf's value
+# with its JSON type intact, while an object-valued field holding anything but an object marks the
+# line as corrupt.
+_LEAF_TYPES = r": (string|boolean|int|array<string>)(?=[,>])"
+_VARIANT_DDL = re.sub(_LEAF_TYPES, ": variant", RECORD_DDL).replace("company_number string", "company_number variant")
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
+
 
-    missing = ~_present("company_number") | ~_present("data")
+def _leaf(path: str) -> Column:
+    c = F.col("_j")
+    for part in path.split("."):
+        c = c.getField(part)
+    return c
 
+
+def _fact_name(i: int) -> str:
+    return f"_f{i}"
+
+
+def _facts() -> Column:
+    """Per line, the JSON type of every checked leaf plus the few values the verdict needs.
+
+    Computed once per line behind a barrier, so the verdict is a handful of cheap comparisons.
+    """
+    fields = [F.col("_j._corrupt").isNotNull().alias("_corrupt")]
+    for i, (leaf, kind) in enumerate(_checked_leaves()):
+        v = _leaf(leaf)
+        fields.append(F.schema_of_variant(v).alias(_fact_name(i)))
+        if kind == "int":
+            fields.append(F.try_variant_get(v, "$", "int").isNotNull().alias(_fact_name(i) + "_fits"))
+        if kind == "string_list":
+            items = F.try_variant_get(v, "$", "array<string>")
+            has_null = F.coalesce(F.exists(items, lambda x: x.isNull()), F.lit(False))
+            fields.append(has_null.alias(_fact_name(i) + "_nulls"))
+        if kind == "date":
+            fields.append(F.try_variant_get(v, "$", "string").alias(_fact_name(i) + "_text"))
+    return F.struct(*fields)
+
+
+def _type_ok(i: int, kind: str) -> Column:
+    t = F.col(_fact_name(i))
+    ok = t.isNull() | t.isin(*_ACCEPTED_TYPES[kind])
+    if kind == "int":
+        ok = ok & (t.isNull() | (t == "VOID") | F.col(_fact_name(i) + "_fits"))
+    if kind == "string_list":
+        ok = ok & ~F.col(_fact_name(i) + "_nulls")
+    return ok
+
+
+def _verdict() -> Column:
+    """reason from the facts columns: the first rule broken, null when the line is accepted."""
+    types_ok = ~F.col("_corrupt")
     bad_date = F.lit(False)
-    for _, leaf, kind in FLAT_LAYOUT:
+    for i, (_, kind) in enumerate(_checked_leaves()):
+        types_ok = types_ok & _type_ok(i, kind)
         if kind == "date":
-            text = _get(leaf, "string")
+            text = F.col(_fact_name(i) + "_text")
             bad_date = bad_date | (text.isNotNull() & lenient_date(text).isNull())
-
+    cn_type = F.col(_fact_name(0))
+    missing = cn_type.isNull() | (cn_type == "VOID") | F.col("_j.data").isNull()
     return (
-        F.when(~_is_single_object(value_col), F.lit(REASON_MALFORMED))
+        F.when(~F.col("_single"), F.lit(REASON_MALFORMED))
         .when(~types_ok, F.lit(REASON_TYPE))
         .when(missing, F.lit(REASON_MISSING))
         .when(bad_date, F.lit(REASON_BAD_DATE))
     )
 
 
-def _record() -> Column:
-    """The typed record: company_number plus a `data` struct shaped like the stored nested records."""
-
-    def leaves(prefix: str, names: list[tuple[str, str]]) -> Column:
-        return F.struct(*[_get(f"{prefix}.{n}", _SPARK_TYPES[k]).alias(n) for n, k in names])
-
-    data = F.struct(
-        _get("data.name", "string").alias("name"),
-        _get("data.kind", "string").alias("kind"),
-        _get("data.etag", "string").alias("etag"),
-        _get("data.ceased", "boolean").alias("ceased"),
-        _get("data.ceased_on", "string").alias("ceased_on"),
-        _get("data.notified_on", "string").alias("notified_on"),
-        _get("data.country_of_residence", "string").alias("country_of_residence"),
-        _get("data.nationality", "string").alias("nationality"),
-        _get("data.natures_of_control", "array<string>").alias("natures_of_control"),
-        _get("data.statement", "string").alias("statement"),
-        leaves("data.name_elements", [("forename", "string"), ("surname", "string"), ("title", "string")]).alias(
-            "name_elements"
-        ),
-        leaves("data.date_of_birth", [("month", "int"), ("year", "int")]).alias("date_of_birth"),
-        leaves(
-            "data.address",
-            [
-                ("address_line_1", "string"),
-                ("address_line_2", "string"),
-                ("country", "string"),
-                ("locality", "string"),
-                ("postal_code", "string"),
-                ("premises", "string"),
-            ],
-        ).alias("address"),
-        leaves(
-            "data.identification",
-            [
-                ("country_registered", "string"),
-                ("legal_authority", "string"),
-                ("legal_form", "string"),
-                ("place_registered", "string"),
-                ("registration_number", "string"),
-            ],
-        ).alias("identification"),
-        leaves(
-            "data.verification_details",
-            [
-                ("appointment_verification_statement_date", "string"),
-                ("appointment_verification_statement_due_on", "string"),
-                ("anti_money_laundering_supervisory_bodies", "string_list"),
-            ],
-        ).alias("verification_details"),
-        leaves("data.links", [("self", "string")]).alias("links"),
-    )
-    return data
+def _typed(c: Column, dtype) -> Column:
+    """Rebuild a VARIANT-leaf value as the typed layout (exact for an accepted line)."""
+    if isinstance(dtype, T.StructType):
+        return F.struct(*[_typed(c.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields])
+    return F.try_variant_get(c, "$", dtype.simpleString())
 
 
 def classify_lines(df: DataFrame, value_col: str = "value", keep_parsed: bool = False) -> DataFrame:
     """Judge each (already trimmed, non-blank) line against the fixed schema.
 
-    Adds `reason` (null when accepted), `company_number` and `data` (the typed record; meaningful
-    only for accepted lines). Other columns pass through; `keep_parsed` also keeps `_parsed`.
+    Adds `reason` (null when accepted), `company_number` and `data` (the typed record; null unless
+    accepted). Other columns pass through; `keep_parsed` also keeps `_parsed`.
+
+    Three steps, each computed once per line: the whole-line parse (is it exactly one object?),
+    one streaming read of the fixed layout with VARIANT leaves, and the per-leaf type facts.
     """
     parsed = parse_json_once(df, value_col)
-    reason = _reason(value_col)
-    accepted = reason.isNull()
-    out = parsed.select(
+    read = F.from_json(F.col(value_col), _VARIANT_DDL + ", _corrupt string", _JSON_OPTIONS)
+    first = F.struct(_is_single_object(value_col).alias("_single"), read.alias("_j"))
+    staged = parsed.select("*", F.inline_outer(F.array(first)))
+    staged = staged.select("*", F.inline_outer(F.array(_facts())))
+    judged = staged.select("*", _verdict().alias("reason"))
+    accepted = F.col("reason").isNull()
+    record = T._parse_datatype_string(RECORD_DDL)
+    return judged.select(
         *[F.col(c) for c in df.columns],
-        reason.alias("reason"),
-        F.when(accepted, _get("company_number", "string")).alias("company_number"),
-        F.when(accepted, _record()).alias("data"),
+        "reason",
+        F.when(accepted, _typed(F.col("_j.company_number"), record["company_number"].dataType)).alias("company_number"),
+        F.when(accepted, _typed(F.col("_j.data"), record["data"].dataType)).alias("data"),
         *([F.col(_PARSED)] if keep_parsed else []),
     )
-    return out
 
 
 def known_paths() -> set[str]:
