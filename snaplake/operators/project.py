@@ -82,11 +82,14 @@ def dates_valid_or_absent(records: DataFrame) -> Column:
     return ok
 
 
-def project_record(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def project_record(records: DataFrame, keep: list[str] | None = None, validated: bool = False) -> DataFrame:
     """The 27 flat columns with every missing value filled by its default.
 
     Records whose `data` is null, or whose date texts are not valid dates, are left out: the typed
-    reader would reject them. Text is neither trimmed nor re-cased.
+    reader would reject them. `validated` says the records are accepted lines of the typed reader,
+    whose dates are already known to be valid. Text is neither trimmed nor re-cased.
     """
-    valid = records.where(F.col("data").isNotNull() & dates_valid_or_absent(records))
-    return fill_defaults(flat_layout(valid, keep))
+    ok = F.col("data").isNotNull()
+    if not validated:
+        ok = ok & dates_valid_or_absent(records)
+    return fill_defaults(flat_layout(records.where(ok), keep))

@@ -22,7 +22,6 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from snaplake.functions.dates import lenient_date
 from snaplake.registry import FLAT_LAYOUT, RECORD_OBJECTS, VALIDATED_ONLY
@@ -170,13 +169,6 @@ def _verdict() -> Column:
     )
 
 
-def _typed(c: Column, dtype) -> Column:
-    """Rebuild a VARIANT-leaf value as the typed layout (exact for an accepted line)."""
-    if isinstance(dtype, T.StructType):
-        return F.struct(*[_typed(c.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields])
-    return F.try_variant_get(c, "$", dtype.simpleString())
-
-
 def classify_lines(df: DataFrame, value_col: str = "value", keep_parsed: bool = False) -> DataFrame:
     """Judge each (already trimmed, non-blank) line against the fixed schema.
 
@@ -193,12 +185,14 @@ def classify_lines(df: DataFrame, value_col: str = "value", keep_parsed: bool =
     staged = staged.select("*", F.inline_outer(F.array(_facts())))
     judged = staged.select("*", _verdict().alias("reason"))
     accepted = F.col("reason").isNull()
-    record = T._parse_datatype_string(RECORD_DDL)
+    # For an accepted line every leaf holds exactly its declared JSON type, so one cast of the
+    # parsed object to the typed layout copies the values without coercion.
+    record = F.when(accepted, F.try_variant_get(F.col(_PARSED), "$[0]", RECORD_DDL))
     return judged.select(
         *[F.col(c) for c in df.columns],
         "reason",
-        F.when(accepted, _typed(F.col("_j.company_number"), record["company_number"].dataType)).alias("company_number"),
-        F.when(accepted, _typed(F.col("_j.data"), record["data"].dataType)).alias("data"),
+        record.getField("company_number").alias("company_number"),
+        record.getField("data").alias("data"),
         *([F.col(_PARSED)] if keep_parsed else []),
     )
 

@@ -24,7 +24,7 @@ from snaplake.operators.project import project_record
 from snaplake.operators.reshape import cast_types, explode_lists, flatten_structs, order_fields
 from snaplake.operators.typed import REASON_MALFORMED, classify_lines, is_single_json_object, parse_json_once
 from snaplake.registry import FLAT_LAYOUT, LONG_DATE_COLUMNS, LONG_INT_CASTS, RECORD_LAYOUT
-from snaplake.session import cut_lineage
+from snaplake.session import cut_lineage, spread
 from snaplake.sinks.files import read_csv, write_csv, write_parquet
 from snaplake.sources.parts import archive_lines, parse_part_name, usable_archives
 
@@ -37,16 +37,6 @@ _SPARK_FLAT_TYPES = {"string": T.StringType(), "boolean": T.BooleanType(), "int"
 FLAT_SCHEMA = T.StructType([T.StructField(n, _SPARK_FLAT_TYPES[k], True) for n, _, k in FLAT_LAYOUT])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when a source yields fewer partitions than cores
-    (a handful of archives or one small file). Large inputs already have many partitions and are
-    left alone, so this never adds a shuffle at scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 @contextlib.contextmanager
 def case_sensitive(spark: SparkSession):
     """Resolve names case-sensitively inside the block (JSON keys such as `Company_Number` and
@@ -69,7 +59,7 @@ def wide_tables(lines: DataFrame, keep: list[str], reject_cols: list[str]) -> tu
     `keep` names lineage columns carried into the flat table; `reject_cols` those of the rejects.
     """
     classified = classify_lines(drop_blank_lines(lines))
-    flat = project_record(classified.where(F.col("reason").isNull()), keep=keep)
+    flat = project_record(classified.where(F.col("reason").isNull()), keep=keep, validated=True)
     rejects = classified.where(F.col("reason").isNotNull()).select(*reject_cols, "reason")
     return classified, flat, rejects
 

@@ -18,6 +18,7 @@ from snaplake.functions.text import normalize_company_number
 from snaplake.operators.lines import parse_typed
 from snaplake.operators.project import project_record
 from snaplake.registry import EPOCH, FLAT_COLUMNS, KIND_STATEMENT, NO_DATA
+from snaplake.session import spread
 
 LINEAGE = ["snapshot_date", "source_file", "line_no", "landed_at"]
 EXTRAS = ["natures_of_control", "statement"]
@@ -25,7 +26,7 @@ EXTRAS = ["natures_of_control", "statement"]
 
 def classified_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines with `reason` (null when accepted), `company_number` and typed `data`."""
-    return parse_typed(lines)
+    return parse_typed(spread(lines))
 
 
 def accepted_flat(classified: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def accepted_flat(classified: DataFrame) -> DataFrame:
         }
     )
     keep = [c for c in LINEAGE + EXTRAS if c in accepted.columns]
-    return project_record(accepted, keep=keep)
+    return project_record(accepted, keep=keep, validated=True)
 
 
 def latest_per_link(flat: DataFrame) -> DataFrame:

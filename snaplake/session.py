@@ -43,6 +43,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when a source yields fewer partitions than cores.
+
+    A handful of archives, or one small file written as a single row group, cannot be split by the
+    reader, and the per-line parse would then run on one core. Large inputs already have at least
+    as many partitions as cores and are returned unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def local_path(path: str) -> str:
     """Strip a file: scheme for code that uses Python file APIs on the driver's own filesystem."""
     if path.startswith("file://"):

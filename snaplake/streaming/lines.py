@@ -80,7 +80,7 @@ def ingest_wide_stream(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
         classified = classify_lines(drop_blank_lines(batch)).persist(StorageLevel.DISK_ONLY)
         try:
             flat = project_record(
-                classified.where(F.col("reason").isNull()), keep=["snapshot_date", "source_file", "line_no"]
+                classified.where(F.col("reason").isNull()), keep=["snapshot_date", "source_file", "line_no"], validated=True
             )
             rejects = classified.where(F.col("reason").isNotNull()).select(
                 "source_file", "line_no", "snapshot_date", "value", "reason"
@@ -123,7 +123,7 @@ def latest_state_stream(lines: DataFrame, out_dir: str, checkpoint: str) -> None
     """
     classified = classify_lines(drop_blank_lines(lines))
     flat = project_record(
-        classified.where(F.col("reason").isNull()), keep=["snapshot_date", "landed_at", "line_no"]
+        classified.where(F.col("reason").isNull()), keep=["snapshot_date", "landed_at", "line_no"], validated=True
     ).where(F.col("link") != "No data provided")
     rest = [c for c in FLAT_COLUMNS if c != "link"] + ["snapshot_date"]
     latest = flat.groupBy("link").agg(
