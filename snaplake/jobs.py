@@ -402,6 +402,26 @@ def snapshot_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.snapshot_completeness(_listing(spark, tables_dir))
 
 
+def snapshot_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full part manifest of every snapshot seen in the extracted lines.
+
+    Each (snapshot_date, total_parts) found in the lines gives one row per part 1..total_parts with
+    its file name and download address, so a rerun can compare what was delivered with what exists.
+    """
+    seen = _lines(spark, tables_dir).select("snapshot_date", "total_parts").distinct()
+    return parts.manifest_for(seen, base_url=RESPONSES_BASE_URL)
+
+
+def read_ndjson_inferred(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every JSON-object line of every snapshot parsed with one schema inferred over all of them.
+
+    Nested objects stay structs and lists stay lists; dates stay text. Each row keeps its line's
+    snapshot_date, source_file and line_no.
+    """
+    stage = out_dir or work_dir(spark, "inferred")
+    return ingest.read_ndjson_inferred(spark, _lines(spark, tables_dir), stage)
+
+
 def zip_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts.archive_members(_responses(spark, tables_dir))
 

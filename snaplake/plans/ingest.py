@@ -150,6 +150,24 @@ def long_from_lines(
     return long, rejects
 
 
+def read_ndjson_inferred(spark: SparkSession, lines: DataFrame, stage_dir: str) -> DataFrame:
+    """Lines that are exactly one JSON object, parsed with one schema inferred over all of them.
+
+    Keys are case-sensitive; a field seen with two JSON types becomes text; dates stay text. Each
+    record keeps its line's snapshot_date, source_file and line_no after its own fields. The parsed
+    frame is materialised (its fields may differ only in case, which only case-sensitive analysis
+    resolves).
+    """
+    trimmed = spread(lines).withColumn("value", unicode_trim("value")).where(F.length("value") > 0)
+    parsed = parse_json_once(trimmed)
+    objects = parsed.where(is_single_json_object()).drop("_parsed")
+    schema = order_fields(infer_json_schema(spark, objects, f"{stage_dir}/_staged"), RECORD_LAYOUT)
+    keep = ["snapshot_date", "source_file", "line_no"]
+    with case_sensitive(spark):
+        records = objects.select(F.from_json("value", schema).alias("r"), *keep).select("r.*", *keep)
+        return cut_lineage(records)
+
+
 def ingest_long_from_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Long table from extracted lines of every snapshot, quarantining non-object lines.
 
