@@ -6,7 +6,12 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Largest number of rows a key set may have to be broadcast (a few megabytes of ids).
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -56,6 +61,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """`df` marked for broadcast when it is proven small, else `df` for an ordinary join.
+
+    The frame is persisted and counted first, so the check costs one pass over its (small) input
+    and the join reuses the counted rows instead of recomputing them.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept
+
+
 def local_path(path: str) -> str:
     """Strip a file: scheme for code that uses Python file APIs on the driver's own filesystem."""
     if path.startswith("file://"):
