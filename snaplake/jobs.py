@@ -527,7 +527,7 @@ def stream_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "stream_dedup_lines")
     streams.dedup_lines_stream(_line_stream(spark, tables_dir), out, ck)
-    return spark.read.parquet(out).drop("batch_id")
+    return streams.read_dedup_lines(spark, out)
 
 
 def stream_snapshot_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,6 +65,10 @@ DEDUP_SCHEMA = T.StructType(
 )
 
 
+# The dedup output as stored: the line columns plus the batch id of the folder holding them.
+_DEDUP_READ_SCHEMA = T.StructType(DEDUP_SCHEMA.fields + [T.StructField("batch_id", T.IntegerType())])
+
+
 def _batch_path(out: str, batch_id: int) -> str:
     return f"{out}/batch_id={batch_id}"
 
@@ -147,9 +151,10 @@ def read_latest_state(spark: SparkSession, out_dir: str) -> DataFrame:
 def dedup_lines_stream(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Keep each line's first delivery: one row per (source_file, line_no), earliest landed_at.
 
-    Within a batch the earliest copy is chosen by a grouped min_by; lines already written by an
-    earlier batch are removed with an anti-join against the output of earlier batches of the same
-    snapshot dates (the output is partitioned by batch id and pruned to earlier batches).
+    Within a batch the earliest copy is chosen by a grouped min_by. Lines already written by an
+    earlier batch are removed with an anti-join against earlier output of the same files only:
+    the output is partitioned by batch id and source file, and the batch's file names (a handful
+    per batch) prune the read, so a batch never rescans the whole history.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -157,16 +162,27 @@ def dedup_lines_stream(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
         first = batch.groupBy("source_file", "line_no").agg(
             F.min_by(F.struct("snapshot_date", "landed_at", "value"), F.col("landed_at")).alias("r")
         ).select("source_file", "line_no", "r.snapshot_date", "r.landed_at", "r.value")
-        earlier = spark.read.parquet(out_dir).where(F.col("batch_id") < batch_id)
-        fresh = first.join(earlier.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
-        fresh.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
+        files = [r[0] for r in batch.select("source_file").distinct().collect()]
+        earlier = (
+            spark.read.schema(_DEDUP_READ_SCHEMA)
+            .parquet(out_dir)
+            .where((F.col("batch_id") < batch_id) & F.col("source_file").isin(files))
+            .select("source_file", "line_no")
+        )
+        fresh = first.join(earlier, ["source_file", "line_no"], "left_anti")
+        fresh.write.mode("overwrite").partitionBy("source_file").parquet(_batch_path(out_dir, batch_id))
 
     # An empty seed batch makes the output readable before the first real batch.
     seed = lines.sparkSession.createDataFrame([], DEDUP_SCHEMA)
-    seed.write.mode("ignore").parquet(_batch_path(out_dir, -1))
+    seed.write.mode("ignore").partitionBy("source_file").parquet(_batch_path(out_dir, -1))
     run_available(lines.writeStream.foreachBatch(write), checkpoint)
 
 
+def read_dedup_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The deduplicated lines written by dedup_lines_stream."""
+    return spark.read.schema(_DEDUP_READ_SCHEMA).parquet(out_dir).select(*DEDUP_SCHEMA.fieldNames())
+
+
 def snapshot_completeness_stream(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Per snapshot date: files arrived (distinct parts), expected parts (the largest part count
     seen), whether they are all there, and the first and last arrival.

@@ -62,7 +62,7 @@ def test_dedup_keeps_first_delivery(spark, tmp_path):
     streams.dedup_lines_stream(streams.line_stream(spark, landing), out, ckpt)
     _land(spark, landing, "f2", ["x2", "y", "z"], "2026-01-05", "2026-01-14 06:00:00", "a.zip")
     streams.dedup_lines_stream(streams.line_stream(spark, landing), out, ckpt)
-    got = sorted((r.line_no, r.value, r.landed_at.day) for r in spark.read.parquet(out).collect())
+    got = sorted((r.line_no, r.value, r.landed_at.day) for r in streams.read_dedup_lines(spark, out).collect())
     assert got == [(1, "x", 5), (2, "y", 5), (3, "y", 5)]
 
 
