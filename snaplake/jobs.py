@@ -94,7 +94,9 @@ def latest_psc_by_link(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ctl.snapshot_diff(_records(spark, tables_dir))
+    lines = _lines(spark, tables_dir)
+    dates = [r[0] for r in lines.select("snapshot_date").distinct().collect()]
+    return ctl.snapshot_diff(snapshot_records(lines), dates)
 
 
 # --- line and delivery quality -----------------------------------------------------------------

@@ -191,46 +191,57 @@ def latest_psc_by_link(records: DataFrame) -> DataFrame:
     return agg.select(*[F.col(f"_r.{c}") if c != "link" else F.col("link") for c in FLAT_COLUMNS], "first_seen", "last_seen")
 
 
-def snapshot_diff(records: DataFrame) -> DataFrame:
-    """Links added, removed or changed (by etag) between consecutive snapshot dates.
+def date_steps(spark, dates: list) -> DataFrame:
+    """(snapshot_date, previous_date, next_date) for a list of snapshot dates.
 
-    The list of snapshot dates is tiny (one per delivery week), so pairing each date with the next
-    is a window over that list only; the records themselves meet in one full outer join keyed by
-    (date, link).
+    The list holds one date per delivered snapshot, so it is built on the driver as a tiny frame
+    whose size is known, and joins against it are broadcast.
     """
-    from pyspark.sql import Window
+    days = sorted(set(d for d in dates if d is not None))
+    rows = [(d, days[i - 1] if i else None, days[i + 1] if i + 1 < len(days) else None) for i, d in enumerate(days)]
+    return spark.createDataFrame(rows, "snapshot_date date, previous_date date, next_date date")
 
-    dates = records.select("snapshot_date").distinct()
-    pairs = dates.select(
-        F.col("snapshot_date").alias("previous_date"),
-        F.lead("snapshot_date").over(Window.orderBy("snapshot_date")).alias("snapshot_date"),
-    ).where(F.col("snapshot_date").isNotNull())
 
-    before = records.select(
-        F.col("snapshot_date").alias("previous_date"),
-        "link",
-        F.col("company_number").alias("cn_before"),
-        F.col("etag").alias("etag_before"),
-    ).join(pairs, "previous_date")
-    after = records.select(
-        "snapshot_date",
-        "link",
-        F.col("company_number").alias("cn_after"),
-        F.col("etag").alias("etag_after"),
-    ).join(pairs, "snapshot_date")
+def snapshot_diff(records: DataFrame, dates: list) -> DataFrame:
+    """Links added, removed or changed (by etag) between consecutive snapshot dates.
 
-    joined = before.join(after, ["snapshot_date", "previous_date", "link"], "full_outer")
+    `dates` are the snapshot dates to pair (those of the lines, even a date without records). Each
+    record plays two roles: the "after" side of the pair ending on its date and the "before" side
+    of the pair starting there. Tagging both roles and grouping by (pair, link) gives every link's
+    two sides in one grouped aggregation, so the records are shuffled once and never self-joined.
+    """
+    steps = F.broadcast(date_steps(records.sparkSession, dates))
+    side = F.struct("company_number", "etag")
+    tagged = records.select("snapshot_date", "link", side.alias("_v")).join(steps, "snapshot_date").select(
+        "link",
+        F.explode(
+            F.array(
+                F.struct(F.col("snapshot_date").alias("pair"), F.lit(False).alias("before"), F.col("_v").alias("v")),
+                F.struct(F.col("next_date").alias("pair"), F.lit(True).alias("before"), F.col("_v").alias("v")),
+            )
+        ).alias("t"),
+    )
+    paired = (
+        tagged.where(F.col("t.pair").isNotNull())
+        .groupBy(F.col("t.pair").alias("snapshot_date"), "link")
+        .agg(
+            F.max(F.when(F.col("t.before"), F.col("t.v"))).alias("b"),
+            F.max(F.when(~F.col("t.before"), F.col("t.v"))).alias("a"),
+        )
+        .join(steps.select("snapshot_date", "previous_date"), "snapshot_date")
+        .where(F.col("previous_date").isNotNull())
+    )
     change = (
-        F.when(F.col("etag_before").isNull() & F.col("cn_before").isNull(), F.lit("added"))
-        .when(F.col("etag_after").isNull() & F.col("cn_after").isNull(), F.lit("removed"))
-        .when(F.col("etag_before") != F.col("etag_after"), F.lit("changed"))
+        F.when(F.col("b").isNull(), F.lit("added"))
+        .when(F.col("a").isNull(), F.lit("removed"))
+        .when(F.col("b.etag") != F.col("a.etag"), F.lit("changed"))
     )
-    return joined.select(
+    return paired.select(
         "snapshot_date",
         "previous_date",
         "link",
-        F.coalesce("cn_after", "cn_before").alias("company_number"),
+        F.coalesce(F.col("a.company_number"), F.col("b.company_number")).alias("company_number"),
         change.alias("change"),
-        "etag_before",
-        "etag_after",
+        F.col("b.etag").alias("etag_before"),
+        F.col("a.etag").alias("etag_after"),
     ).where(F.col("change").isNotNull())
