@@ -103,12 +103,11 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = _lines(spark, tables_dir)
-    return qa.line_accounting(lines, classified_lines(lines))
+    return qa.line_accounting(_lines(spark, tables_dir))
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return qa.reject_summary(_classified(spark, tables_dir))
+    return qa.reject_summary(_lines(spark, tables_dir))
 
 
 def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
