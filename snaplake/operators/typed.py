@@ -44,19 +44,6 @@ _ACCEPTED_TYPES = {
 }
 
 
-def _path(leaf: str) -> str:
-    # The record is the first element of the wrapping array built in parse_json_once.
-    return "$[0]." + leaf
-
-
-def _get(leaf: str, spark_type: str) -> Column:
-    return F.try_variant_get(F.col(_PARSED), _path(leaf), spark_type)
-
-
-def _json_type(leaf: str) -> Column:
-    return F.schema_of_variant(_get(leaf, "variant"))
-
-
 def parse_json_once(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Parse `value` into a VARIANT column `_parsed`, exactly once per row.
 

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from snaplake.functions.dates import lenient_date
 from snaplake.registry import EPOCH, FLAT_COLUMNS, NO_DATA
 
-OBSERVATION_COLUMNS = ["link", "snapshot_date", "etag", "kind", "notified_on"]
-
-
 def observations(current: DataFrame, nested: DataFrame, accepted: DataFrame) -> DataFrame:
     """Every (link, snapshot_date, etag, kind, notified_on) observation of the three shapes.
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.functions.text import normalize_company_number
 from snaplake.operators.lines import parse_typed
 from snaplake.operators.project import project_record
 from snaplake.registry import EPOCH, FLAT_COLUMNS, KIND_STATEMENT, NO_DATA
@@ -103,8 +102,3 @@ def latest_snapshot_records(lines: DataFrame) -> DataFrame:
 def is_active() -> Column:
     """Active: not a statement, not flagged ceased, and no cessation date."""
     return (F.col("kind") != KIND_STATEMENT) & ~F.col("ceased") & (F.col("ceased_on") == F.lit(EPOCH))
-
-
-def with_company_key(df: DataFrame, name: str = "company_number") -> DataFrame:
-    """Replace company_number by its comparison form (Unicode-trimmed, upper-cased)."""
-    return df.withColumn(name, normalize_company_number(F.col("company_number")))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -78,11 +77,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:") :]
     return path
-
-
-def is_local_fs(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def exists_dir(path: str) -> bool:
-    return os.path.isdir(local_path(path))
