@@ -195,10 +195,21 @@ def ingest_long(spark: SparkSession, responses: DataFrame, out_dir: str, zone_ro
     table is written under <out_dir>/long partitioned by snapshot_date and part, the raw archives
     are stored in the raw zone under `zone_root`, and the table is returned as read back.
     """
+    usable = usable_archives(responses)
+    # The archives are decompressed once: the check, the schema inference and the final parse all
+    # read these disk-persisted lines (a lost executor recomputes only its own partitions).
+    lines = spread(archive_lines(usable, member="stem")).persist(StorageLevel.DISK_ONLY)
+    try:
+        return _long_from_archive_lines(spark, responses, lines, out_dir, zone_root)
+    finally:
+        lines.unpersist()
+
+
+def _long_from_archive_lines(
+    spark: SparkSession, responses: DataFrame, lines: DataFrame, out_dir: str, zone_root: str | None
+) -> DataFrame:
     from snaplake.plans.landing import land_raw
 
-    usable = usable_archives(responses)
-    lines = spread(archive_lines(usable, member="stem"))
     trimmed = lines.withColumn("value", unicode_trim("value")).where(
         F.col("error").isNotNull() | ~F.col("valid_utf8") | (F.length("value") > 0)
     )

@@ -143,3 +143,24 @@ def test_fetch_and_land_from_file_urls(spark, tmp_path):
     landed = os.path.join(root, "raw/year=2026/month=01/day=05/psc-snapshot-2026-01-05_1of2.zip")
     assert open(landed, "rb").read() == body
     assert not os.path.exists(os.path.join(root, "raw/year=2026/month=01/day=05/psc-snapshot-2026-01-05_2of2.zip"))
+
+
+def test_ingest_long_from_archives(spark, tmp_path):
+    from snaplake.plans.ingest import IngestError, ingest_long
+
+    line = b'{"company_number":"00000001","data":{"natures_of_control":["a","b"],"date_of_birth":{"month":3,"year":1975}}}'
+    good = _zip([(STEM, line + b"\n\n" + line + b"\r\n")])
+    resp = _responses(spark, [(1, NAME, 1, 200, good)])
+    out = ingest_long(spark, resp, str(tmp_path / "long"), zone_root=str(tmp_path / "zone"))
+    rows = out.collect()
+    assert len(rows) == 4 and {r.natures_of_control for r in rows} == {"a", "b"}
+    assert {(r.snapshot_date, r.part, r.month, r.year) for r in rows} == {(dt.date(2026, 1, 5), 1, 3, None)}
+    assert os.path.exists(tmp_path / "zone" / "raw/year=2026/month=01/day=05" / NAME)
+
+    bad = _responses(spark, [(1, NAME, 1, 200, _zip([(STEM, line + b"\n{broken\n")]))])
+    try:
+        ingest_long(spark, bad, str(tmp_path / "long2"))
+        raise AssertionError("expected the job to fail")
+    except IngestError as err:
+        assert NAME in str(err)
+    assert not os.path.exists(tmp_path / "long2" / "long")
