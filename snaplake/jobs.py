@@ -99,6 +99,18 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ctl.snapshot_diff(snapshot_records(lines), dates)
 
 
+def company_controller_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per company and consecutive pair of line snapshots: controllers added, removed, changed."""
+    lines = _lines(spark, tables_dir)
+    dates = [r[0] for r in lines.select("snapshot_date").distinct().collect()]
+    return ctl.company_controller_changes(ctl.snapshot_diff(snapshot_records(lines), dates))
+
+
+def verification_overdue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active individuals of the latest snapshot whose verification statement is overdue."""
+    return ctl.verification_overdue(_latest(spark, tables_dir))
+
+
 # --- line and delivery quality -----------------------------------------------------------------
 
 

@@ -245,3 +245,42 @@ def snapshot_diff(records: DataFrame, dates: list) -> DataFrame:
         F.col("b.etag").alias("etag_before"),
         F.col("a.etag").alias("etag_after"),
     ).where(F.col("change").isNotNull())
+
+
+def company_controller_changes(diff: DataFrame) -> DataFrame:
+    """Per company and consecutive pair of snapshots: controllers added, removed and changed.
+
+    `diff` is the output of snapshot_diff. Company numbers are compared in their normalised form.
+    Counting is a partially aggregated group-by, so a company with very many controllers costs one
+    partial row per task.
+    """
+    change = F.col("change")
+    return (
+        diff.withColumn("company_number", normalize_company_number("company_number"))
+        .groupBy("snapshot_date", "previous_date", "company_number")
+        .agg(
+            _count_if(change == "added").alias("added"),
+            _count_if(change == "removed").alias("removed"),
+            _count_if(change == "changed").alias("changed"),
+        )
+    )
+
+
+def verification_overdue(records: DataFrame) -> DataFrame:
+    """Active individual controllers (of one snapshot) whose identity verification statement was
+    due before the snapshot date and has not been made (no statement date)."""
+    due = F.col("appointment_verification_statement_due_on")
+    made = F.col("appointment_verification_statement_date")
+    return records.where(
+        is_active()
+        & (F.col("kind") == KIND_INDIVIDUAL)
+        & (due != F.lit(EPOCH))
+        & (due < F.col("snapshot_date"))
+        & (made == F.lit(EPOCH))
+    ).select(
+        "snapshot_date",
+        "link",
+        "company_number",
+        "appointment_verification_statement_due_on",
+        F.datediff("snapshot_date", due).cast("int").alias("days_overdue"),
+    )
