@@ -68,10 +68,10 @@ def snapshot_records(lines: DataFrame) -> DataFrame:
 def has_snapshot_records(lines: DataFrame) -> bool:
     """True when some line yields a snapshot record (accepted, link not 'No data provided').
 
-    Checked before the per-link grouping, so the probe stops at the first such line and needs no
-    shuffle.
+    Checked before the per-link grouping and without spreading the input, so the probe reads lines
+    only until it meets the first such line and needs no shuffle.
     """
-    return not accepted_flat(classified_lines(lines)).where(F.col("link") != NO_DATA).isEmpty()
+    return not accepted_flat(parse_typed(lines)).where(F.col("link") != NO_DATA).isEmpty()
 
 
 def latest_snapshot_date(lines: DataFrame):
