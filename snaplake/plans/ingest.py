@@ -121,7 +121,11 @@ def infer_json_schema(spark: SparkSession, values: DataFrame, stage_dir: str) ->
 
 
 def long_from_lines(
-    spark: SparkSession, lines: DataFrame, stage_dir: str, keep: list[str]
+    spark: SparkSession,
+    lines: DataFrame,
+    stage_dir: str,
+    keep: list[str],
+    int_casts: dict[str, str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """(long, rejects) from extracted lines, before anything is written.
 
@@ -129,7 +133,8 @@ def long_from_lines(
     (source_file, line_no, snapshot_date, value, reason='malformed_json'). One schema is inferred
     over all other lines (staged once under `stage_dir`), then the records are parsed, flattened,
     cast by name and exploded. Each long row carries the `keep` columns of its line, after the
-    record's own columns.
+    record's own columns. `int_casts` defaults to 8-bit birth month and year; {"year": "smallint"}
+    keeps real birth years.
     """
     trimmed = spread(lines).withColumn("value", unicode_trim("value")).where(F.length("value") > 0)
     parsed = parse_json_once(trimmed)
@@ -142,7 +147,7 @@ def long_from_lines(
     with case_sensitive(spark):
         records = objects.select(*keep, F.from_json("value", schema).alias("r"))
         flat = flatten_structs(records.select("r.*", *[F.col(k).alias(f"__{k}") for k in keep]))
-        long = explode_lists(cast_types(flat, LONG_INT_CASTS, LONG_DATE_COLUMNS))
+        long = explode_lists(cast_types(flat, int_casts or LONG_INT_CASTS, LONG_DATE_COLUMNS))
         long = long.select(
             *[F.col(f"`{c}`") for c in long.columns if not c.startswith("__")],
             *[F.col(f"__{k}").alias(k) for k in keep],

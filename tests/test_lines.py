@@ -54,6 +54,7 @@ def test_classification_parses_each_line_once(spark):
     classified = parse_typed(lines_frame(spark, VALID))
     plan = classified.where(F.col("reason").isNull())._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 1
+    assert plan.count("from_json(") == 1
 
 
 def test_line_steps_need_no_shuffle(spark):
@@ -63,3 +64,13 @@ def test_line_steps_need_no_shuffle(spark):
     plan = flat._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_spread_leaves_large_inputs_alone(spark):
+    from snaplake.session import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread(many) is many
+    one = spark.range(0, 1000, numPartitions=1)
+    assert spread(one).rdd.getNumPartitions() == cores
