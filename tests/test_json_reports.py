@@ -185,3 +185,14 @@ def test_nested_to_json_lines_round_trip(spark, odd_dir):
     back = lines.select(F.from_json("value", schema).alias("r")).select("r.company_number", "r.data")
     assert back.exceptAll(nested.select("company_number", "data")).isEmpty()
     assert nested.select("company_number", "data").exceptAll(back).isEmpty()
+
+
+def test_schema_drift_walks_lists_mixing_scalars_and_objects(spark):
+    from conftest import lines_frame
+    from snaplake.plans.quality import schema_drift
+
+    # Invented line: a list mixing a number with a deeply nested object.
+    text = '{"company_number":"1","data":{"notes":[1,{"a":{"b":{"c":[true]}}}]}}'
+    got = {(r.path, r.json_type) for r in schema_drift(lines_frame(spark, [text])).collect()}
+    assert ("data.notes[].a.b.c[]", "boolean") in got
+    assert ("data.notes[]", "number") in got and ("data.notes[]", "object") in got
