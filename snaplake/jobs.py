@@ -25,7 +25,7 @@ from snaplake.plans.records import (
     latest_snapshot_records,
     snapshot_records,
 )
-from snaplake.registry import FLAT_DATE_COLUMNS, FLAT_TEXT_COLUMNS, LONG_DATE_COLUMNS, LONG_INT_CASTS
+from snaplake.registry import FLAT_DATE_COLUMNS, FLAT_LAYOUT, FLAT_TEXT_COLUMNS, LONG_DATE_COLUMNS, LONG_INT_CASTS
 from snaplake.session import cut_lineage, work_dir
 from snaplake.sinks import files
 from snaplake.streaming import lines as streams
@@ -233,6 +233,31 @@ FROM psc_nested
 """
 
 
+def _flat_sql(defaults: bool) -> str:
+    """DuckDB select list of the 27 flat columns from psc_nested, with or without defaults."""
+    cols = []
+    for name, path, kind in FLAT_LAYOUT:
+        parts = path.split(".")
+        ref = parts[0] + "".join(f"['{p}']" for p in parts[1:])
+        if kind == "date":
+            ref = _ymd_sql(ref)
+        if defaults:
+            default = {"string": "'No data provided'", "date": "DATE '1970-01-01'", "boolean": "false", "int": "0"}[kind]
+            ref = ref if name == "company_number" else f"coalesce({ref}, {default})"
+        cols.append(f"{ref} AS {name}")
+    return ",\n       ".join(cols)
+
+
+def _dates_valid_sql() -> str:
+    checks = []
+    for _, path, kind in FLAT_LAYOUT:
+        if kind == "date":
+            parts = path.split(".")
+            ref = parts[0] + "".join(f"['{p}']" for p in parts[1:])
+            checks.append(f"({ref} IS NULL OR {_ymd_sql(ref)} IS NOT NULL)")
+    return " AND ".join(checks)
+
+
 def _nested_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = _nested(spark, tables_dir)
     return project.flat_layout(n.where(F.col("data").isNotNull()))
@@ -253,6 +278,24 @@ def fill_missing_scalars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flat.select("company_number", "link", "ceased", "birth_month", "birth_year")
 
 
+# Reference SQL (DuckDB) for project_record: valid rows of psc_nested in the flat layout with defaults.
+PROJECT_RECORD_SQL = f"""
+SELECT {_flat_sql(True)}
+FROM psc_nested WHERE data IS NOT NULL AND {_dates_valid_sql()}
+"""
+
+# Reference SQL (DuckDB) for fill_missing_strings.
+FILL_MISSING_STRINGS_SQL = f"""
+SELECT company_number, {", ".join(f"coalesce({c}, 'No data provided') AS {c}" for c in FLAT_TEXT_COLUMNS)}
+FROM (SELECT {_flat_sql(False)} FROM psc_nested WHERE data IS NOT NULL)
+"""
+
+# Reference SQL (DuckDB) for fill_missing_dates.
+FILL_MISSING_DATES_SQL = f"""
+SELECT company_number, link, {", ".join(f"coalesce({c}, DATE '1970-01-01') AS {c}" for c in FLAT_DATE_COLUMNS)}
+FROM (SELECT {_flat_sql(False)} FROM psc_nested WHERE data IS NOT NULL)
+"""
+
 # Reference SQL (DuckDB) for fill_missing_scalars.
 FILL_MISSING_SCALARS_SQL = """
 SELECT company_number, data['links']['self'] AS link, coalesce(data['ceased'], false) AS ceased,
@@ -266,6 +309,7 @@ def project_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     return project.project_record(_nested(spark, tables_dir))
 
 
+
 def nested_to_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serialize.to_json_lines(_nested(spark, tables_dir), ["company_number", "data"], keep=["company_number"])
 
