@@ -25,7 +25,14 @@ from snaplake.plans.records import (
     latest_snapshot_records,
     snapshot_records,
 )
-from snaplake.registry import FLAT_DATE_COLUMNS, FLAT_LAYOUT, FLAT_TEXT_COLUMNS, LONG_DATE_COLUMNS, LONG_INT_CASTS
+from snaplake.registry import (
+    FLAT_DATE_COLUMNS,
+    FLAT_LAYOUT,
+    FLAT_TEXT_COLUMNS,
+    LONG_DATE_COLUMNS,
+    LONG_INT_CASTS,
+    UNICODE_WHITESPACE,
+)
 from snaplake.session import cut_lineage, work_dir
 from snaplake.sinks import files
 from snaplake.streaming import lines as streams
@@ -165,6 +172,47 @@ def flatten_structs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reshape.flatten_structs(_nested(spark, tables_dir))
 
 
+# psc_nested's leaves in stored order, as (bare name, DuckDB path) pairs; used by the reference SQL
+# of the flattening, exploding and casting jobs below.
+_NESTED_LEAVES = [
+    ("company_number", "company_number"),
+    ("snapshot_date", "snapshot_date"),
+    *[(n, f"data['{n}']") for n in ["name", "kind", "etag", "ceased", "ceased_on", "notified_on",
+                                    "country_of_residence", "nationality", "natures_of_control", "statement"]],
+    *[(n, f"data['name_elements']['{n}']") for n in ["forename", "surname", "title", "middle_name"]],
+    *[(n, f"data['date_of_birth']['{n}']") for n in ["month", "year"]],
+    *[(n, f"data['address']['{n}']") for n in ["address_line_1", "address_line_2", "country", "locality",
+                                              "postal_code", "premises", "region"]],
+    *[(n, f"data['identification']['{n}']") for n in ["country_registered", "legal_authority", "legal_form",
+                                                      "place_registered", "registration_number"]],
+    *[(n, f"data['verification_details']['{n}']") for n in [
+        "appointment_verification_statement_date", "appointment_verification_statement_due_on",
+        "anti_money_laundering_supervisory_bodies", "identity_verified_on", "appointment_verification_start_on",
+        "appointment_verification_end_on"]],
+    ("self", "data['links']['self']"),
+]
+_NESTED_LISTS = ["natures_of_control", "anti_money_laundering_supervisory_bodies"]
+
+# Reference SQL (DuckDB) for flatten_structs over psc_nested.
+FLATTEN_NESTED_SQL = "SELECT " + ", ".join(f"{path} AS {name}" for name, path in _NESTED_LEAVES) + " FROM psc_nested"
+
+
+def _exploded_sql(select_list: str) -> str:
+    """Each list leaf unnested in turn, a null or empty list giving one null row."""
+    inner = FLATTEN_NESTED_SQL
+    for lst in _NESTED_LISTS:
+        others = ", ".join(n for n, _ in _NESTED_LEAVES if n != lst)
+        inner = (
+            f"SELECT {others}, unnest(CASE WHEN {lst} IS NULL OR len({lst}) = 0 THEN [NULL::VARCHAR] "
+            f"ELSE {lst} END) AS {lst} FROM ({inner})"
+        )
+    return f"SELECT {select_list} FROM ({inner})"
+
+
+# Reference SQL (DuckDB) for normalize_nested.
+NORMALIZE_NESTED_SQL = _exploded_sql(", ".join(n for n, _ in _NESTED_LEAVES))
+
+
 def explode_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reshape.explode_lists(read_table(spark, tables_dir, "embeddings"))
 
@@ -258,6 +306,15 @@ def _dates_valid_sql() -> str:
     return " AND ".join(checks)
 
 
+# Reference SQL (DuckDB) for cast_types: month and year to TINYINT, the seven dates parsed leniently.
+CAST_TYPES_SQL = "SELECT " + ", ".join(
+    f"TRY_CAST({name} AS TINYINT) AS {name}" if name in LONG_INT_CASTS
+    else f"{_ymd_sql(name)} AS {name}" if name in LONG_DATE_COLUMNS
+    else name
+    for name, _ in _NESTED_LEAVES
+) + f" FROM ({FLATTEN_NESTED_SQL})"
+
+
 def _nested_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = _nested(spark, tables_dir)
     return project.flat_layout(n.where(F.col("data").isNotNull()))
@@ -469,6 +526,16 @@ def snapshot_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts.manifest_for(seen, base_url=RESPONSES_BASE_URL)
 
 
+# Reference SQL (DuckDB) for snapshot_manifest.
+SNAPSHOT_MANIFEST_SQL = f"""
+SELECT snapshot_date, CAST(p AS INTEGER) AS part, total_parts,
+       'psc-snapshot-' || strftime(snapshot_date, '%Y-%m-%d') || '_' || p || 'of' || total_parts || '.zip' AS file_name,
+       '{RESPONSES_BASE_URL}/psc-snapshot-' || strftime(snapshot_date, '%Y-%m-%d') || '_' || p || 'of' || total_parts || '.zip' AS url
+FROM (SELECT DISTINCT snapshot_date, total_parts FROM psc_lines WHERE snapshot_date IS NOT NULL AND total_parts > 0) s,
+     range(1, total_parts + 1) t(p)
+"""
+
+
 def read_ndjson_inferred(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every JSON-object line of every snapshot parsed with one schema inferred over all of them.
 
@@ -510,6 +577,14 @@ def drop_blank_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines_ops.drop_blank_lines(_lines(spark, tables_dir))
 
 
+# Reference SQL (DuckDB) for drop_blank_lines: the same Unicode White_Space set is trimmed.
+DROP_BLANK_LINES_SQL = f"""
+SELECT source_file, member, line_no, snapshot_date, part, total_parts, landed_at, v AS value
+FROM (SELECT *, trim(value, '{UNICODE_WHITESPACE}') AS v FROM psc_lines)
+WHERE length(v) > 0
+"""
+
+
 def parse_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _classified(spark, tables_dir)
     return c.select("source_file", "line_no", "landed_at", "snapshot_date", "company_number", "reason")
