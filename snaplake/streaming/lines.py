@@ -100,16 +100,17 @@ def ingest_wide_stream(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
 def reject_counts_stream(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Rejected lines per landing hour and reason, maintained as a small running aggregate.
 
-    Windows are one hour long and aligned to whole hours; window_start is the hour's start. The
+    Windows are one hour long and aligned to whole hours of the stored (zone-less) landing time,
+    whatever the session time zone; window_start is the hour's start. The
     state holds one count per (hour, reason), which is tiny, so there is no watermark and a line
     landing late still counts in its hour; each batch rewrites the whole result table.
     """
     classified = classify_lines(drop_blank_lines(lines))
     counts = (
         classified.where(F.col("reason").isNotNull())
-        .groupBy(F.window(F.col("landed_at").cast("timestamp"), "1 hour").alias("w"), "reason")
+        .groupBy(F.window("landed_at", "1 hour").alias("w"), "reason")
         .agg(F.count(F.lit(1)).alias("rejects"))
-        .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "reason", "rejects")
+        .select(F.col("w.start").alias("window_start"), "reason", "rejects")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:

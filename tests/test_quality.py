@@ -76,3 +76,32 @@ def test_latest_snapshot_filter_reaches_the_scan(spark, folder):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(snapshot_date", plan) or "EqualTo(snapshot_date" in plan
     day = recs.select(F.max("snapshot_date")).first()[0]
     assert recs.where(F.col("snapshot_date") != day).isEmpty()
+
+
+def test_landing_time_reports_ignore_the_session_time_zone(spark, folder, tmp_path):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        late = {r.source_file: r.days_after for r in jobs.late_files(spark, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert late == {r.source_file: r.days_after for r in jobs.late_files(spark, folder).collect()}
+
+    from conftest import lines_frame
+    from fixtures_data import REJECTED
+    from snaplake.streaming import lines as streams
+    import glob as g
+    import shutil
+
+    landing = tmp_path / "landing"
+    df = lines_frame(spark, [REJECTED[0][0]], landed_at="2026-01-05 06:10:00")
+    df.coalesce(1).write.parquet(str(tmp_path / "staged"))
+    landing.mkdir()
+    shutil.copy(g.glob(str(tmp_path / "staged" / "part-*.parquet"))[0], landing / "f.parquet")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        streams.reject_counts_stream(streams.line_stream(spark, str(landing)), str(tmp_path / "out"), str(tmp_path / "ck"))
+        start = spark.read.parquet(str(tmp_path / "out" / "current")).first().window_start
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (start.hour, start.minute) == (6, 0)
