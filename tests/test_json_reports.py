@@ -196,3 +196,13 @@ def test_schema_drift_walks_lists_mixing_scalars_and_objects(spark):
     got = {(r.path, r.json_type) for r in schema_drift(lines_frame(spark, [text])).collect()}
     assert ("data.notes[].a.b.c[]", "boolean") in got
     assert ("data.notes[]", "number") in got and ("data.notes[]", "object") in got
+
+
+def test_bracket_depth_ignores_strings_and_survives_long_text(spark):
+    from snaplake.plans.quality import bracket_depth
+
+    long_text = "x" * 100000
+    rows = ['{"a":1}', '{"a":{"b":[1,{"c":"x]]]{{"}]}}', '{"s":"a\\\\\\"{[","t":[[[]]]}', '{}',
+            '{"n":"' + long_text + '","m":[{"k":"' + "\\\\n" * 2000 + '"}]}']
+    df = spark.createDataFrame([(r,) for r in rows], "value string")
+    assert [r[0] for r in df.select(bracket_depth("value")).collect()] == [1, 4, 4, 1, 3]
