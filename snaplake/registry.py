@@ -100,8 +100,9 @@ EXTRA_TEXT_LEAVES: list[tuple[str, str]] = [
     ("statement", "data.statement"),
 ]
 
-# The long table's casts by bare column name: birth month and year to 8 bits as the reference
-# pipeline does, and the seven date columns parsed leniently.
+# The long table's casts by bare column name: birth month and year to 8 bits by default (a real
+# birth year does not fit and becomes null; a 16-bit map keeps it), and seven date columns parsed
+# leniently.
 LONG_INT_CASTS: dict[str, str] = {"month": "tinyint", "year": "tinyint"}
 LONG_DATE_COLUMNS: list[str] = [
     "notified_on",
