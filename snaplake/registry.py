@@ -153,5 +153,6 @@ RECORD_LAYOUT: dict[str, list[str]] = {
 # Columns of the extracted-lines table.
 LINE_COLUMNS = ["source_file", "member", "line_no", "snapshot_date", "part", "total_parts", "landed_at", "value"]
 
-DEFAULT_BASE_URL = "https://download.companieshouse.gov.uk"
+# Placeholder download address; callers pass the register's real address as `base_url`.
+DEFAULT_BASE_URL = "https://snapshots.register.example"
 DEFAULT_TOTAL_PARTS = 31
