@@ -113,6 +113,13 @@ def company_controller_changes(spark: SparkSession, tables_dir: str) -> DataFram
     return ctl.company_controller_changes(ctl.snapshot_diff(snapshot_records(lines), dates))
 
 
+def controller_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per controller link: first and last line snapshot, snapshots listing it, longest unbroken run."""
+    lines = _lines(spark, tables_dir)
+    dates = [r[0] for r in lines.select("snapshot_date").distinct().collect()]
+    return ctl.controller_tenure(snapshot_records(lines), dates)
+
+
 def verification_overdue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active individuals of the latest snapshot whose verification statement is overdue."""
     return ctl.verification_overdue(_latest(spark, tables_dir))

@@ -284,3 +284,33 @@ def verification_overdue(records: DataFrame) -> DataFrame:
         "appointment_verification_statement_due_on",
         F.datediff("snapshot_date", due).cast("int").alias("days_overdue"),
     )
+
+
+def controller_tenure(records: DataFrame, dates: list) -> DataFrame:
+    """Per controller link: first and last snapshot listing it, how many snapshots list it, its
+    longest run of consecutive snapshots, and whether the latest snapshot lists it.
+
+    `dates` are all snapshot dates (those of the lines). A link's runs are found with a window per
+    link over its own listing dates, which are at most one per snapshot, so no group grows with the
+    data beyond the number of snapshots.
+    """
+    from pyspark.sql import Window
+
+    days = sorted(set(d for d in dates if d is not None))
+    spark = records.sparkSession
+    index = F.broadcast(spark.createDataFrame([(d, i) for i, d in enumerate(days)], "snapshot_date date, idx int"))
+    seen = records.select("link", "snapshot_date").distinct().join(index, "snapshot_date")
+    run = F.col("idx") - F.row_number().over(Window.partitionBy("link").orderBy("idx"))
+    runs = seen.withColumn("_run", run).groupBy("link", "_run").agg(
+        F.min("snapshot_date").alias("_from"), F.max("snapshot_date").alias("_to"), F.count(F.lit(1)).alias("_len")
+    )
+    latest = days[-1] if days else None
+    return runs.groupBy("link").agg(
+        F.min("_from").alias("first_seen"),
+        F.max("_to").alias("last_seen"),
+        F.sum("_len").alias("snapshots"),
+        F.max("_len").alias("longest_run"),
+    ).select(
+        "link", "first_seen", "last_seen", "snapshots", "longest_run",
+        (F.col("last_seen") == F.lit(latest)).alias("listed_in_latest"),
+    )
