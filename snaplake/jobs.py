@@ -120,6 +120,13 @@ def controller_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ctl.controller_tenure(snapshot_records(lines), dates)
 
 
+def sanctioned_controllers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Controllers of the latest snapshot whose record marks them as sanctioned."""
+    lines = _lines(spark, tables_dir)
+    day = latest_snapshot_date(lines)
+    return ctl.sanctioned_controllers(lines.where(F.col("snapshot_date") == F.lit(day)))
+
+
 def verification_overdue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active individuals of the latest snapshot whose verification statement is overdue."""
     return ctl.verification_overdue(_latest(spark, tables_dir))

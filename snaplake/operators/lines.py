@@ -19,9 +19,12 @@ def drop_blank_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return lines.withColumn(value_col, trimmed).where(F.length(F.col(value_col)) > 0)
 
 
-def parse_typed(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Drop blank lines, then classify every remaining line (see snaplake.operators.typed)."""
-    return classify_lines(drop_blank_lines(lines, value_col), value_col)
+def parse_typed(lines: DataFrame, value_col: str = "value", keep_parsed: bool = False) -> DataFrame:
+    """Drop blank lines, then classify every remaining line (see snaplake.operators.typed).
+
+    `keep_parsed` keeps the parsed line (`_parsed`) for fields outside the fixed layout.
+    """
+    return classify_lines(drop_blank_lines(lines, value_col), value_col, keep_parsed=keep_parsed)
 
 
 def split_rejects(classified: DataFrame) -> tuple[DataFrame, DataFrame]:

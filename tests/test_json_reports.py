@@ -206,3 +206,21 @@ def test_bracket_depth_ignores_strings_and_survives_long_text(spark):
             '{"n":"' + long_text + '","m":[{"k":"' + "\\\\n" * 2000 + '"}]}']
     df = spark.createDataFrame([(r,) for r in rows], "value string")
     assert [r[0] for r in df.select(bracket_depth("value")).collect()] == [1, 4, 4, 1, 3]
+
+
+def test_sanctioned_controllers(spark):
+    from conftest import lines_frame
+    from snaplake.plans.controllers import sanctioned_controllers
+
+    # Invented records: only a JSON true counts, and only on a link's latest copy.
+    rec = '{"company_number":"%s","data":{"kind":"individual-person","links":{"self":"/c/%s"}%s}}'
+    texts = [
+        rec % ("00000001", "a", ',"is_sanctioned":true'),
+        rec % ("00000002", "b", ',"is_sanctioned":"true"'),
+        rec % ("00000003", "c", ',"is_sanctioned":false'),
+        rec % ("00000004", "d", ""),
+        rec % ("00000005", "e", ',"is_sanctioned":true'),
+        rec % ("00000005", "e", ',"is_sanctioned":false'),
+    ]
+    got = {(r.link, r.company_number) for r in sanctioned_controllers(lines_frame(spark, texts)).collect()}
+    assert got == {("/c/a", "00000001")}
