@@ -138,10 +138,15 @@ def history_scd2(obs: DataFrame) -> DataFrame:
     'No data provided'. valid_to is the observed date following the run, null when the run reaches
     the last observed date.
     """
-    per_day = obs.groupBy("link", "snapshot_date").agg(
-        F.max(F.coalesce(F.col("etag"), F.lit(NO_DATA))).alias("etag")
-    )
-    steps = _date_steps(per_day.select("snapshot_date").distinct())
+    # Every later step is keyed by link (the per-date choice, the window over a link's dates and
+    # the grouping of runs), so one shuffle on link serves all of them. A link is one controller,
+    # so no link is hot.
+    per_day = (
+        obs.repartition("link")
+        .groupBy("link", "snapshot_date")
+        .agg(F.max(F.coalesce(F.col("etag"), F.lit(NO_DATA))).alias("etag"))
+    )
+    steps = _date_steps(obs.select("snapshot_date").distinct())
     dated = per_day.join(steps.select("snapshot_date", "idx", "next_date"), "snapshot_date")
     w = Window.partitionBy("link").orderBy("idx")
     prev_idx = F.lag("idx").over(w)
