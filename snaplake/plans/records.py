@@ -50,8 +50,12 @@ def latest_per_link(flat: DataFrame) -> DataFrame:
     """
     rest = [c for c in flat.columns if c not in ("snapshot_date", "link")]
     best = F.max_by(F.struct(*rest), F.struct("landed_at", "line_no")).alias("_best")
+    # Partitioned by link alone: that clusters (snapshot_date, link) for this choice and leaves the
+    # records ready for every later step keyed by link (history per link, latest record per link),
+    # which then needs no shuffle of its own. A link is one controller, so no partition is hot.
     out = (
         flat.where(F.col("link") != NO_DATA)
+        .repartition("link")
         .groupBy("snapshot_date", "link")
         .agg(best)
         .select("snapshot_date", "link", "_best.*")
