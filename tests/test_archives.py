@@ -164,3 +164,20 @@ def test_ingest_long_from_archives(spark, tmp_path):
     except IngestError as err:
         assert NAME in str(err)
     assert not os.path.exists(tmp_path / "long2" / "long")
+
+
+def test_ingest_wide_from_archives_accounts_for_every_line(spark, tmp_path):
+    from snaplake.plans.ingest import ingest_wide
+
+    good = b'{"company_number":"00000001","data":{"name":"A, \\"B\\"","links":{"self":"/c/1"}}}'
+    bad = b'{"company_number":13,"data":{}}'
+    # Invented member: good lines, a CRLF end, blank lines, a rejected line and invalid UTF-8.
+    member = good + b"\r\n \t\n" + bad + b"\n\xff\xfe\n\n" + good
+    resp = _responses(spark, [(1, NAME, 1, 200, _zip([("other-name.txt", member)]))])
+    out_dir = str(tmp_path / "wide")
+    flat = ingest_wide(spark, resp, out_dir)
+    rejects = spark.read.parquet(out_dir + "/rejects")
+    assert flat.count() == 2 and {r.name for r in flat.collect()} == {'A, "B"'}
+    assert sorted((r.line_no, r.reason) for r in rejects.collect()) == [(3, "type_mismatch"), (4, "malformed_json")]
+    lines_read, blank = 6, 2
+    assert flat.count() + rejects.count() + blank == lines_read
