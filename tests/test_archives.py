@@ -181,3 +181,20 @@ def test_ingest_wide_from_archives_accounts_for_every_line(spark, tmp_path):
     assert sorted((r.line_no, r.reason) for r in rejects.collect()) == [(3, "type_mismatch"), (4, "malformed_json")]
     lines_read, blank = 6, 2
     assert flat.count() + rejects.count() + blank == lines_read
+
+
+def test_resume_landing_is_idempotent(spark, tmp_path):
+    names = [f"psc-snapshot-2026-01-05_{i}of3.zip" for i in (1, 2)]
+    resp = _responses(
+        spark,
+        [(1, names[0], 1, 200, _zip([("psc-snapshot-2026-01-05_1of3.txt", b"x\n")])), (2, names[1], 1, 404, b"nope")],
+    )
+    root = str(tmp_path / "zone")
+    first = {r.part: (r.action, r.n_bytes) for r in landing.resume_landing(spark, None, resp, root, "2026-01-05", 3).collect()}
+    assert {p: a for p, (a, _) in first.items()} == {1: "landed", 2: "failed", 3: "missing"}
+    key = "raw/year=2026/month=01/day=05/" + names[0]
+    stamp = os.path.getmtime(os.path.join(root, key))
+    listing = spark.createDataFrame([(key, names[0], first[1][1])], "path string, file_name string, n_bytes bigint")
+    second = {r.part: (r.action, r.n_bytes) for r in landing.resume_landing(spark, listing, resp, root, "2026-01-05", 3).collect()}
+    assert second == {1: ("kept", first[1][1]), 2: first[2], 3: first[3]}
+    assert os.path.getmtime(os.path.join(root, key)) == stamp
