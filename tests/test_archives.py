@@ -198,3 +198,14 @@ def test_resume_landing_is_idempotent(spark, tmp_path):
     second = {r.part: (r.action, r.n_bytes) for r in landing.resume_landing(spark, listing, resp, root, "2026-01-05", 3).collect()}
     assert second == {1: ("kept", first[1][1]), 2: first[2], 3: first[3]}
     assert os.path.getmtime(os.path.join(root, key)) == stamp
+
+
+def test_fetch_status_uses_first_response_and_landing_the_latest(spark, tmp_path):
+    name = "psc-snapshot-2026-01-05_1of2.zip"
+    good = _zip([("psc-snapshot-2026-01-05_1of2.txt", b"x\n")])
+    resp = _responses(spark, [(7, name, 1, 503, b"busy"), (8, name, 2, 200, good)])
+    manifest = snapshot_manifest(spark, "2026-01-05", 2)
+    fetched = {r.part: (r.status, r.http_status, r.n_bytes) for r in landing.fetch_status(manifest, resp).collect()}
+    assert fetched == {1: ("failed", 503, 4), 2: ("missing", None, None)}
+    landed = {r.part: (r.status, r.http_status) for r in landing.land_snapshot(spark, resp, str(tmp_path), "2026-01-05", 2).collect()}
+    assert landed == {1: ("landed", 200), 2: ("missing", None)}
