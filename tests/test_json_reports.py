@@ -224,3 +224,21 @@ def test_sanctioned_controllers(spark):
     ]
     got = {(r.link, r.company_number) for r in sanctioned_controllers(lines_frame(spark, texts)).collect()}
     assert got == {("/c/a", "00000001")}
+
+
+def test_flatten_event_props(spark, odd_dir):
+    from collections import Counter as C
+
+    events = read_table(spark, odd_dir, "events").select("event_id", "props").collect()
+    want = C()
+    for r in events:
+        try:
+            o = json.loads(r.props) if r.props is not None else None
+        except ValueError:
+            o = None
+        k = o.get("k") if isinstance(o, dict) else None
+        want[(r.event_id, k if isinstance(k, int) and not isinstance(k, bool) else None)] += 1
+    out = jobs.flatten_event_props(spark, odd_dir)
+    assert out.columns[0] == "event_id" and "k" in out.columns
+    got = C((r.event_id, r.k) for r in out.collect())
+    assert got == want
