@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+# Words encoded, and texts decoded, at a time: it bounds what a batch needs beside its input and output.
+WORDS_AT_ONCE = 10_000
+TEXTS_AT_ONCE = 500
 
 
 def read_vocabulary(path: str) -> str:
@@ -41,9 +44,12 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
         tokenizer = _tokenizer(shared.value)
         for words in batches:
             places = words.flatten().dictionary_encode()
-            encoded = tokenizer.encode_batch_fast(places.dictionary.to_pylist(), add_special_tokens=False)
-            table = pa.array([word.ids for word in encoded], pa.list_(pa.int32()))
-            placed = table.take(places.indices)
+            table = [pa.array([], pa.list_(pa.int32()))]
+            for begin in range(0, len(places.dictionary), WORDS_AT_ONCE):
+                distinct = places.dictionary.slice(begin, WORDS_AT_ONCE).to_pylist()
+                encoded = tokenizer.encode_batch_fast(distinct, add_special_tokens=False)
+                table.append(pa.array([word.ids for word in encoded], pa.list_(pa.int32())))
+            placed = pa.concat_arrays(table).take(places.indices)
             first_word = pc.subtract(words.offsets, words.offsets[0])
             yield pa.ListArray.from_arrays(placed.offsets.take(first_word), placed.values)
 
@@ -62,9 +68,13 @@ def decode(docs: DataFrame, vocabulary: str, ids: str = "ids", text: str = "deco
     def pieces_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _tokenizer(shared.value)
         pieces = pa.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())])
-        for lists in batches:
-            first = pc.subtract(lists.offsets, lists.offsets[0])
-            yield pc.binary_join(pa.ListArray.from_arrays(first, pieces.take(lists.flatten())), " ")
+        for batch in batches:
+            texts = [pa.array([], pa.string())]
+            for begin in range(0, len(batch), TEXTS_AT_ONCE):
+                lists = batch.slice(begin, TEXTS_AT_ONCE)
+                first = pc.subtract(lists.offsets, lists.offsets[0])
+                texts.append(pc.binary_join(pa.ListArray.from_arrays(first, pieces.take(lists.flatten())), " "))
+            yield pa.concat_arrays(texts)
 
     return docs.withColumn(text, pieces_text(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
 
