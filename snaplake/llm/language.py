@@ -20,7 +20,7 @@ from snaplake.llm.words import text_blocks
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
-FILTERS = 16
+FILTERS = 8
 EMBEDDING = 8
 UNDETERMINED = "und"
 
@@ -55,10 +55,10 @@ class LanguageModel:
             pairs = some[:, :-1].astype(np.intp) * 256 + some[:, 1:]
             for i, width in enumerate(WIDTHS):
                 places = WINDOW - width + 1
-                response = 0
-                for k, table in zip(range(0, width, 2), banks[width]):
+                response = np.take(banks[width][0], pairs[:, :places], axis=0)
+                for k, table in zip(range(2, width, 2), banks[width][1:]):
                     source = pairs if k + 1 < width else some
-                    response = response + table[source[:, k : k + places]]
+                    response += np.take(table, source[:, k : k + places], axis=0)
                 pooled[begin : begin + 32, i * FILTERS : (i + 1) * FILTERS] = response.max(axis=1)
         return softmax(np.maximum(pooled + self.bias, 0) @ self.out + self.out_bias)
 
@@ -101,9 +101,10 @@ def train_language_model(
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 cut, document, _ = cut_windows(block.data, block.offsets)
-                first = np.searchsorted(document, np.arange(len(block)))
                 count = np.bincount(document, minlength=len(block))
-                chosen = np.unique(first[document] + (np.arange(len(document)) - first[document]) * count[document] // windows_per_text % np.maximum(count[document], 1)) if windows_per_text else np.arange(0)
+                step = np.maximum(count // windows_per_text, 1)
+                place = np.arange(len(document)) - np.repeat(np.cumsum(count) - count, count)
+                chosen = np.flatnonzero((place % step[document] == 0) & (place < step[document] * windows_per_text))
                 yield pa.record_batch(
                     [pa.array([w.tobytes() for w in cut[chosen]], pa.binary()), batch.column("lang").take(pa.array(document[chosen] + block.first_row))],
                     ["window", "lang"],
