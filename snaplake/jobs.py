@@ -21,6 +21,7 @@ from snaplake.plans import quality as qa
 from snaplake.plans.records import (
     accepted_flat,
     classified_lines,
+    latest_per_link,
     latest_snapshot_date,
     latest_snapshot_records,
     snapshot_records,
@@ -31,13 +32,14 @@ from snaplake.registry import (
     FLAT_TEXT_COLUMNS,
     LONG_DATE_COLUMNS,
     LONG_INT_CASTS,
+    NO_DATA,
     UNICODE_WHITESPACE,
 )
 from snaplake.session import cut_lineage, work_dir
 from snaplake.sinks import files
 from snaplake.streaming import lines as streams
 from snaplake.sources import parts
-from snaplake.sources.tables import read_table
+from snaplake.sources.tables import read_table, table_path
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -427,8 +429,9 @@ def dedup_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_current(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the newest line snapshot into the current state and write the new state."""
     lines = _lines(spark, tables_dir)
-    day = latest_snapshot_date(lines)
-    newest = snapshot_records(lines.where(F.col("snapshot_date") == F.lit(day)))
+    day = lines.agg(F.max("snapshot_date")).first()[0]
+    accepted = accepted_flat(classified_lines(lines.where(F.col("snapshot_date") == F.lit(day))))
+    newest = latest_per_link(accepted).unionByName(accepted.where(F.col("link") == NO_DATA))
     merged = hist.upsert_current(read_table(spark, tables_dir, "psc_current"), newest, day)
     target = out_dir or work_dir(spark, "psc_current")
     merged.write.mode("overwrite").parquet(target)
@@ -470,7 +473,7 @@ def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def company_control_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.connected_components(_edges(spark, tables_dir))
+    return graph.control_groups(_edges(spark, tables_dir))
 
 
 def ownership_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -556,8 +559,7 @@ def read_ndjson_inferred(spark: SparkSession, tables_dir: str, out_dir: str | No
     Nested objects stay structs and lists stay lists; dates stay text. Each row keeps its line's
     snapshot_date, source_file and line_no.
     """
-    stage = out_dir or work_dir(spark, "inferred")
-    return ingest.read_ndjson_inferred(spark, _lines(spark, tables_dir), stage)
+    return ingest.read_ndjson_inferred(spark, _lines(spark, tables_dir), out_dir or work_dir(spark, "inferred"))
 
 
 def zip_members(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -622,16 +624,13 @@ def write_parquet(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     partitioned by snapshot_date and part (replacing only those partitions), and read back."""
     target = out_dir or work_dir(spark, "long_parquet")
     keep = ["snapshot_date", "source_file", "line_no", "part"]
-    long, _ = ingest.long_from_lines(spark, _lines(spark, tables_dir), f"{target}/_staged", keep)
-    with ingest.case_sensitive(spark):
-        files.write_parquet(long, f"{target}/long", partition_by=["snapshot_date", "part"])
-        back = spark.read.parquet(f"{target}/long").select(*[F.col(f"`{c}`") for c in long.columns])
-        return cut_lineage(back)
+    long, _ = ingest.long_from_lines(spark, _lines(spark, tables_dir), keep)
+    return ingest.written_long(spark, long, f"{target}/long", ["snapshot_date", "part"])
 
 
 def flatten_event_props(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = read_table(spark, tables_dir, "events").select("event_id", F.col("props").alias("value"))
-    schema = ingest.infer_json_schema(spark, events.where(F.col("value").isNotNull()), work_dir(spark, "event_props"))
+    schema = ingest.infer_json_schema(events)
     parsed = events.select("event_id", F.from_json("value", schema).alias("props"))
     return reshape.flatten_structs(parsed)
 
@@ -649,7 +648,7 @@ def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
 
 
 def _line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streams.line_stream(spark, tables_dir, file_glob="psc_lines.parquet")
+    return streams.line_stream(spark, table_path(tables_dir, "psc_lines"))
 
 
 def stream_ingest_wide(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,7 +52,11 @@ def parse_json_once(df: DataFrame, value_col: str = "value") -> DataFrame:
     later projections nor pushes filters through, so the many checks that read `_parsed` never
     repeat the parse.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit(",0]")))
+    text = F.col(value_col)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    # Text such as `{...},0] more` closes the list itself; it can't close an object the same way.
+    inside = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit(',"b":0}')))
+    wrapped = F.when(~text.rlike(r",\s*0\s*\]") | inside.isNotNull(), wrapped)
     return df.select("*", F.inline_outer(F.array(F.struct(wrapped.alias(_PARSED)))))
 
 

@@ -191,7 +191,8 @@ def upsert_current(current: DataFrame, records: DataFrame, snapshot_date) -> Dat
     snapshot's record: 'updated' when the etag differs (loaded_on becomes the snapshot date), else
     'unchanged' (state row and loaded_on kept). A snapshot link absent from the state is 'inserted'
     with loaded_on the snapshot date; a state link absent from the snapshot is 'kept'. Nothing is
-    deleted. The link 'No data provided' never matches, on either side. Links compare exactly.
+    deleted. Links compare exactly. Rows with the link 'No data provided' match nothing, so they are
+    added beside the join instead of meeting in one of its tasks.
     """
     cols = FLAT_COLUMNS + ["loaded_on"]
     state = current.select(*cols).distinct()
@@ -200,8 +201,12 @@ def upsert_current(current: DataFrame, records: DataFrame, snapshot_date) -> Dat
     )
     old = state.select(*[F.col(c).alias("o_" + c) for c in cols])
     new = newest.select(*[F.col(c).alias("n_" + c) for c in cols])
-    matches = (F.col("o_link") == F.col("n_link")) & (F.col("o_link") != NO_DATA)
-    merged = old.join(new, matches, "full_outer")
+    merged = (
+        old.where(F.col("o_link") != NO_DATA)
+        .join(new.where(F.col("n_link") != NO_DATA), F.col("o_link") == F.col("n_link"), "full_outer")
+        .unionByName(old.where(F.col("o_link") == NO_DATA), allowMissingColumns=True)
+        .unionByName(new.where(F.col("n_link") == NO_DATA), allowMissingColumns=True)
+    )
     change = (
         F.when(F.col("o_link").isNull(), F.lit("inserted"))
         .when(F.col("n_link").isNull(), F.lit("kept"))

@@ -12,6 +12,7 @@ recomputes its partitions from lineage) instead of being parsed twice.
 from __future__ import annotations
 
 import contextlib
+import re
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,15 +25,11 @@ from snaplake.operators.project import project_record
 from snaplake.operators.reshape import cast_types, explode_lists, flatten_structs, order_fields
 from snaplake.operators.typed import REASON_MALFORMED, classify_lines, is_single_json_object, parse_json_once
 from snaplake.registry import FLAT_LAYOUT, LONG_DATE_COLUMNS, LONG_INT_CASTS, RECORD_LAYOUT
-from snaplake.session import cut_lineage, spread
+from snaplake.session import spread
 from snaplake.sinks.files import read_csv, write_csv, write_parquet
 from snaplake.sources.parts import archive_lines, parse_part_name, usable_archives
 
 
-class IngestError(RuntimeError):
-    """The input cannot be ingested as a whole; nothing was published."""
-
-
 _SPARK_FLAT_TYPES = {"string": T.StringType(), "boolean": T.BooleanType(), "int": T.IntegerType(), "date": T.DateType()}
 FLAT_SCHEMA = T.StructType([T.StructField(n, _SPARK_FLAT_TYPES[k], True) for n, _, k in FLAT_LAYOUT])
 
@@ -78,7 +75,8 @@ def ingest_wide_from_lines(spark: SparkSession, lines: DataFrame, out_dir: str)
         write_parquet(rejects, f"{out_dir}/rejects", partition_by=["snapshot_date"])
     finally:
         classified.unpersist()
-    out = spark.read.parquet(f"{out_dir}/flat")
+    columns = [*FLAT_SCHEMA.fields, *lines.select(*lineage).schema.fields]
+    out = spark.read.schema(T.StructType(columns)).parquet(f"{out_dir}/flat")
     return out.select(*[f.name for f in FLAT_SCHEMA.fields], "snapshot_date", "source_file", "line_no")
 
 
@@ -108,22 +106,54 @@ def ingest_wide(spark: SparkSession, responses: DataFrame, out_dir: str) -> Data
 # --- long --------------------------------------------------------------------------------------
 
 
-def infer_json_schema(spark: SparkSession, values: DataFrame, stage_dir: str) -> T.StructType:
-    """Infer one JSON schema over every line (no sampling), the way Spark's JSON reader does.
+def case_sensitive_session(spark: SparkSession) -> SparkSession:
+    """A session with `spark`'s settings that tells apart names differing only in case.
+
+    Frames read by it can be selected from and written under any setting of the caller.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
+
+
+def infer_json_schema(values: DataFrame) -> T.StructType:
+    """One JSON schema over every `value` that is a JSON object, found in a single aggregation.
 
-    The lines are staged once as text in the shared work folder, because the JSON reader infers
-    from files. Keys are case-sensitive; a field seen with two JSON types becomes a string; a
-    field that is only ever null becomes a string; empty objects are dropped.
+    Keys are case-sensitive; a field seen with two JSON types becomes a string, as does one that is only
+    ever null; whole numbers are long integers, others doubles; empty objects are dropped.
     """
-    values.select("value").write.mode("overwrite").text(stage_dir)
+    seen = values.select(F.try_parse_json("value").alias("v")).where(F.schema_of_variant("v").startswith("OBJECT"))
+    found = seen.agg(F.schema_of_variant_agg("v")).first()[0]
+    named = re.sub(r"`(?:[^`]|``)*`|OBJECT<", lambda part: "STRUCT<" if part[0] == "OBJECT<" else part[0], found)
+    schema = _column_type(T.DataType.fromDDL(named)) if found.startswith("OBJECT") else None
+    return schema or T.StructType([])
+
+
+def _column_type(found: T.DataType) -> T.DataType | None:
+    if isinstance(found, T.StructType):
+        fields = [(f.name, _column_type(f.dataType)) for f in found.fields]
+        return T.StructType([T.StructField(name, kind) for name, kind in fields if kind is not None]) if fields else None
+    if isinstance(found, T.ArrayType):
+        return T.ArrayType(_column_type(found.elementType) or T.StringType())
+    if isinstance(found, T.DecimalType):
+        return T.DoubleType()
+    return T.StringType() if isinstance(found, (T.VariantType, T.NullType)) else found
+
+
+def written_long(spark: SparkSession, long: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+    """Write a long table and read it back in its column order."""
     with case_sensitive(spark):
-        return spark.read.option("samplingRatio", "1.0").json(stage_dir).schema
+        write_parquet(long, path, partition_by=partition_by)
+    back = case_sensitive_session(spark).read.schema(long.schema).parquet(path)
+    return back.select(*[F.col(f"`{c}`") for c in long.columns])
 
 
 def long_from_lines(
     spark: SparkSession,
     lines: DataFrame,
-    stage_dir: str,
     keep: list[str],
     int_casts: dict[str, str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
@@ -131,8 +161,7 @@ def long_from_lines(
 
     Blank lines are dropped; lines that are not exactly one JSON object go to `rejects`
     (source_file, line_no, snapshot_date, value, reason='malformed_json'). One schema is inferred
-    over all other lines (staged once under `stage_dir`), then the records are parsed, flattened,
-    cast by name and exploded. Each long row carries the `keep` columns of its line, after the
+    over all other lines, then the records are parsed, flattened, cast by name and exploded. Each long row carries the `keep` columns of its line, after the
     record's own columns. `int_casts` defaults to 8-bit birth month and year; {"year": "smallint"}
     keeps real birth years.
     """
@@ -143,7 +172,7 @@ def long_from_lines(
     rejects = parsed.where(~is_obj).select(
         "source_file", "line_no", "snapshot_date", "value", F.lit(REASON_MALFORMED).alias("reason")
     )
-    schema = order_fields(infer_json_schema(spark, objects, stage_dir), RECORD_LAYOUT)
+    schema = order_fields(infer_json_schema(objects), RECORD_LAYOUT)
     with case_sensitive(spark):
         records = objects.select(*keep, F.from_json("value", schema).alias("r"))
         flat = flatten_structs(records.select("r.*", *[F.col(k).alias(f"__{k}") for k in keep]))
@@ -155,22 +184,22 @@ def long_from_lines(
     return long, rejects
 
 
-def read_ndjson_inferred(spark: SparkSession, lines: DataFrame, stage_dir: str) -> DataFrame:
+def read_ndjson_inferred(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Lines that are exactly one JSON object, parsed with one schema inferred over all of them.
 
     Keys are case-sensitive; a field seen with two JSON types becomes text; dates stay text. Each
-    record keeps its line's snapshot_date, source_file and line_no after its own fields. The parsed
-    frame is materialised (its fields may differ only in case, which only case-sensitive analysis
-    resolves).
+    record keeps its line's snapshot_date, source_file and line_no after its own fields. The records are
+    written to `out_dir` and read back.
     """
     trimmed = spread(lines).withColumn("value", unicode_trim("value")).where(F.length("value") > 0)
     parsed = parse_json_once(trimmed)
     objects = parsed.where(is_single_json_object()).drop("_parsed")
-    schema = order_fields(infer_json_schema(spark, objects, f"{stage_dir}/_staged"), RECORD_LAYOUT)
+    schema = order_fields(infer_json_schema(objects), RECORD_LAYOUT)
     keep = ["snapshot_date", "source_file", "line_no"]
     with case_sensitive(spark):
         records = objects.select(F.from_json("value", schema).alias("r"), *keep).select("r.*", *keep)
-        return cut_lineage(records)
+        records.write.mode("overwrite").parquet(out_dir)
+    return case_sensitive_session(spark).read.schema(records.schema).parquet(out_dir)
 
 
 def ingest_long_from_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
@@ -181,65 +210,37 @@ def ingest_long_from_lines(spark: SparkSession, lines: DataFrame, out_dir: str)
     snapshot_date, source_file and line_no.
     """
     keep = ["snapshot_date", "source_file", "line_no"]
-    long, rejects = long_from_lines(spark, lines, f"{out_dir}/_staged", keep)
+    long, rejects = long_from_lines(spark, lines, keep)
     write_parquet(rejects, f"{out_dir}/rejects", partition_by=["snapshot_date"])
-    with case_sensitive(spark):
-        write_parquet(long, f"{out_dir}/long", partition_by=["snapshot_date"])
-        back = spark.read.parquet(f"{out_dir}/long").select(*[F.col(f"`{c}`") for c in long.columns])
-        # Field names may differ only in case (Company_Number, company_number); the Parquet
-        # reader resolves them only under case-sensitive analysis, so the read-back is
-        # materialised here rather than re-read later under the session's own setting.
-        return cut_lineage(back)
+    return written_long(spark, long, f"{out_dir}/long", ["snapshot_date"])
 
 
 def ingest_long(spark: SparkSession, responses: DataFrame, out_dir: str, zone_root: str | None = None) -> DataFrame:
     """Long table from downloaded archives: stem-named member, one schema over all parts.
 
-    If an archive lacks its <file>.txt member, or any non-blank line is not exactly one JSON object
-    (or not valid UTF-8), the job fails naming the files and publishes nothing. Otherwise the long
-    table is written under <out_dir>/long partitioned by snapshot_date and part, the raw archives
-    are stored in the raw zone under `zone_root`, and the table is returned as read back.
+    Lines that are not valid UTF-8 or not exactly one JSON object are set aside in <out_dir>/rejects
+    (source_file, line_no, value, reason), as is an archive without its <file>.txt member. The long table
+    is written under <out_dir>/long partitioned by snapshot_date and part, the raw archives are stored in
+    the raw zone under `zone_root`, and the table is returned as read back.
     """
-    usable = usable_archives(responses)
-    # The archives are decompressed once: the check, the schema inference and the final parse all
-    # read these disk-persisted lines (a lost executor recomputes only its own partitions).
-    lines = spread(archive_lines(usable, member="stem")).persist(StorageLevel.DISK_ONLY)
-    try:
-        return _long_from_archive_lines(spark, responses, lines, out_dir, zone_root)
-    finally:
-        lines.unpersist()
-
-
-def _long_from_archive_lines(
-    spark: SparkSession, responses: DataFrame, lines: DataFrame, out_dir: str, zone_root: str | None
-) -> DataFrame:
     from snaplake.plans.landing import land_raw
 
-    trimmed = lines.withColumn("value", unicode_trim("value")).where(
-        F.col("error").isNotNull() | ~F.col("valid_utf8") | (F.length("value") > 0)
-    )
-    parsed = parse_json_once(trimmed.withColumn("value", F.coalesce("value", F.lit(""))))
-    bad = parsed.where(F.col("error").isNotNull() | ~F.col("valid_utf8") | ~is_single_json_object())
-    bad_files = sorted(r["source_file"] for r in bad.select("source_file").distinct().collect())
-    if bad_files:
-        raise IngestError("cannot ingest, bad member or line in: " + ", ".join(bad_files))
-
-    objects = parsed.drop("_parsed")
-    schema = order_fields(infer_json_schema(spark, objects, f"{out_dir}/_staged"), RECORD_LAYOUT)
+    # The archives are decompressed once: the schema inference and both tables read these disk-persisted
+    # lines (a lost executor recomputes only its own partitions).
     day, part, _ = parse_part_name(F.col("source_file"))
-    with case_sensitive(spark):
-        records = objects.select(day.alias("__snapshot_date"), part.alias("__part"), F.from_json("value", schema).alias("r"))
-        flat = flatten_structs(records.select("r.*", "__snapshot_date", "__part"))
-        long = explode_lists(cast_types(flat, LONG_INT_CASTS, LONG_DATE_COLUMNS))
-        long = long.select(
-            *[F.col(f"`{c}`") for c in long.columns if not c.startswith("__")],
-            F.col("__snapshot_date").alias("snapshot_date"),
-            F.col("__part").alias("part"),
-        )
+    lines = spread(archive_lines(usable_archives(responses), member="stem")).withColumns({"snapshot_date": day, "part": part})
+    lines = lines.persist(StorageLevel.DISK_ONLY)
+    try:
+        readable = F.col("error").isNull() & F.col("valid_utf8")
+        long, rejects = long_from_lines(spark, lines.where(readable), ["snapshot_date", "part"])
+        columns = ["source_file", "line_no", "value", "reason"]
+        unreadable = lines.where(~F.coalesce(readable, F.lit(False))).withColumn("reason", F.coalesce("error", F.lit(REASON_MALFORMED)))
         if zone_root:
             land_raw(responses, zone_root)
-        write_parquet(long, f"{out_dir}/long", partition_by=["snapshot_date", "part"])
-        return cut_lineage(spark.read.parquet(f"{out_dir}/long"))
+        write_parquet(rejects.select(*columns).unionByName(unreadable.select(*columns)), f"{out_dir}/rejects", replace_partitions=False)
+        return written_long(spark, long, f"{out_dir}/long", ["snapshot_date", "part"])
+    finally:
+        lines.unpersist()
 
 
 def read_zip_lines(responses: DataFrame, member: str = "stem") -> DataFrame:

@@ -36,14 +36,14 @@ LINE_SCHEMA = T.StructType(
 )
 
 
-def line_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream of line rows from Parquet files arriving in `folder` (oldest files first)."""
-    reader = spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", file_glob)
+def line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of line rows from the Parquet files arriving in a folder (oldest files first), or from one file."""
+    reader = spark.readStream.schema(LINE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # Spark streams from plain paths only if they are folders; a pattern that fits one path takes a file too.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -146,7 +146,7 @@ def test_fetch_and_land_from_file_urls(spark, tmp_path):
 
 
 def test_ingest_long_from_archives(spark, tmp_path):
-    from snaplake.plans.ingest import IngestError, ingest_long
+    from snaplake.plans.ingest import ingest_long
 
     line = b'{"company_number":"00000001","data":{"natures_of_control":["a","b"],"date_of_birth":{"month":3,"year":1975}}}'
     good = _zip([(STEM, line + b"\n\n" + line + b"\r\n")])
@@ -157,13 +157,15 @@ def test_ingest_long_from_archives(spark, tmp_path):
     assert {(r.snapshot_date, r.part, r.month, r.year) for r in rows} == {(dt.date(2026, 1, 5), 1, 3, None)}
     assert os.path.exists(tmp_path / "zone" / "raw/year=2026/month=01/day=05" / NAME)
 
-    bad = _responses(spark, [(1, NAME, 1, 200, _zip([(STEM, line + b"\n{broken\n")]))])
-    try:
-        ingest_long(spark, bad, str(tmp_path / "long2"))
-        raise AssertionError("expected the job to fail")
-    except IngestError as err:
-        assert NAME in str(err)
-    assert not os.path.exists(tmp_path / "long2" / "long")
+    # A broken line and invalid text are made up for the test; both are set aside.
+    mixed = _responses(spark, [(1, NAME, 1, 200, _zip([(STEM, line + b"\n{broken\n\xff\n")]))])
+    assert ingest_long(spark, mixed, str(tmp_path / "long2")).count() == 2
+    rejects = spark.read.parquet(str(tmp_path / "long2" / "rejects")).collect()
+    assert sorted((r.line_no, r.reason) for r in rejects) == [(2, "malformed_json"), (3, "malformed_json")]
+
+    other = _responses(spark, [(1, NAME, 1, 200, _zip([("other.txt", line)]))])
+    assert ingest_long(spark, other, str(tmp_path / "long3")).count() == 0
+    assert [r.reason for r in spark.read.parquet(str(tmp_path / "long3" / "rejects")).collect()] == ["member_missing"]
 
 
 def test_ingest_wide_from_archives_accounts_for_every_line(spark, tmp_path):
