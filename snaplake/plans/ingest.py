@@ -144,7 +144,12 @@ def _column_type(found: T.DataType) -> T.DataType | None:
 
 
 def written_long(spark: SparkSession, long: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
-    """Write a long table and read it back in its column order."""
+    """Write a long table and read it back in its column order.
+
+    Without any field in any record there is nothing to store but partition names, so nothing is written.
+    """
+    if set(long.columns) <= set(partition_by):
+        return long
     with case_sensitive(spark):
         write_parquet(long, path, partition_by=partition_by)
     back = case_sensitive_session(spark).read.schema(long.schema).parquet(path)

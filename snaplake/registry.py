@@ -95,11 +95,6 @@ RECORD_OBJECTS: list[str] = [
     "data.links",
 ]
 
-# Leaves read from the line in addition to the fixed schema; they are not validated.
-EXTRA_TEXT_LEAVES: list[tuple[str, str]] = [
-    ("statement", "data.statement"),
-]
-
 # The long table's casts by bare column name: birth month and year to 8 bits by default (a real
 # birth year does not fit and becomes null; a 16-bit map keeps it), and seven date columns parsed
 # leniently.
@@ -150,9 +145,6 @@ RECORD_LAYOUT: dict[str, list[str]] = {
     "data.links": ["self"],
 }
 
-# Columns of the extracted-lines table.
-LINE_COLUMNS = ["source_file", "member", "line_no", "snapshot_date", "part", "total_parts", "landed_at", "value"]
-
 # Placeholder download address; callers pass the register's real address as `base_url`.
 DEFAULT_BASE_URL = "https://snapshots.register.example"
 DEFAULT_TOTAL_PARTS = 31

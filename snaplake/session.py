@@ -68,12 +68,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     return F.broadcast(kept) if kept.count() <= max_rows else kept
-
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme for code that uses Python file APIs on the driver's own filesystem."""
-    if path.startswith("file://"):
-        return path[len("file://") :]
-    if path.startswith("file:"):
-        return path[len("file:") :]
-    return path
