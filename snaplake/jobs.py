@@ -19,6 +19,7 @@ from snaplake.plans import controllers as ctl
 from snaplake.plans import history as hist
 from snaplake.plans import quality as qa
 from snaplake.plans.records import (
+    ACTIVITY,
     accepted_flat,
     classified_lines,
     latest_per_link,
@@ -27,6 +28,7 @@ from snaplake.plans.records import (
     snapshot_records,
 )
 from snaplake.registry import (
+    FLAT_COLUMNS,
     FLAT_DATE_COLUMNS,
     FLAT_LAYOUT,
     FLAT_TEXT_COLUMNS,
@@ -46,80 +48,85 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "psc_lines")
 
 
-def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return snapshot_records(_lines(spark, tables_dir))
+def _records(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Snapshot records with the columns that a report reads (beside snapshot_date and link)."""
+    return snapshot_records(_lines(spark, tables_dir), list(columns))
 
 
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classified_lines(_lines(spark, tables_dir))
 
 
-def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Snapshot records of the latest snapshot only (its lines alone are read)."""
-    return latest_snapshot_records(_lines(spark, tables_dir))
+def _latest(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """As `_records`, of the latest snapshot only (its lines alone are read)."""
+    return latest_snapshot_records(_lines(spark, tables_dir), list(columns))
+
+
+# The columns that tell one person from another.
+PERSON = ["kind", "forename", "surname", "birth_month", "birth_year"]
 
 
 # --- controller analyses over snapshot records -------------------------------------------------
 
 
 def controllers_per_company(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ctl.controllers_per_company(_records(spark, tables_dir))
+    return ctl.controllers_per_company(_records(spark, tables_dir, "company_number", *ACTIVITY))
 
 
 def companies_without_individual(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ctl.companies_without_individual(_latest(spark, tables_dir))
+    return ctl.companies_without_individual(_latest(spark, tables_dir, "company_number", *ACTIVITY))
 
 
 def natures_of_control_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ctl.natures_of_control_counts(_records(spark, tables_dir))
+    return ctl.natures_of_control_counts(_records(spark, tables_dir, "kind", "natures_of_control"))
 
 
 def birth_decade_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ctl.birth_decade_distribution(_latest(spark, tables_dir))
+    return ctl.birth_decade_distribution(_latest(spark, tables_dir, *PERSON))
 
 
 def residence_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ctl.residence_country_counts(_latest(spark, tables_dir))
+    return ctl.residence_country_counts(_latest(spark, tables_dir, "kind", "country_of_residence"))
 
 
 def persons_with_many_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ctl.persons_with_many_companies(_latest(spark, tables_dir), min_companies=3)
+    return ctl.persons_with_many_companies(_latest(spark, tables_dir, "company_number", "ceased", "ceased_on", *PERSON), min_companies=3)
 
 
 def statement_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ctl.statement_companies(_latest(spark, tables_dir))
+    return ctl.statement_companies(_latest(spark, tables_dir, "company_number", "statement", *ACTIVITY))
 
 
 def ceased_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ctl.ceased_consistency(_latest(spark, tables_dir))
+    return ctl.ceased_consistency(_latest(spark, tables_dir, "company_number", "ceased", "ceased_on"))
 
 
 def future_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ctl.future_notifications(_records(spark, tables_dir))
+    return ctl.future_notifications(_records(spark, tables_dir, "company_number", "notified_on"))
 
 
 def latest_psc_by_link(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ctl.latest_psc_by_link(_records(spark, tables_dir))
+    return ctl.latest_psc_by_link(_records(spark, tables_dir, *FLAT_COLUMNS))
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir)
     dates = [r[0] for r in lines.select("snapshot_date").distinct().collect()]
-    return ctl.snapshot_diff(snapshot_records(lines), dates)
+    return ctl.snapshot_diff(snapshot_records(lines, ["company_number", "etag"]), dates)
 
 
 def company_controller_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per company and consecutive pair of line snapshots: controllers added, removed, changed."""
     lines = _lines(spark, tables_dir)
     dates = [r[0] for r in lines.select("snapshot_date").distinct().collect()]
-    return ctl.company_controller_changes(ctl.snapshot_diff(snapshot_records(lines), dates))
+    return ctl.company_controller_changes(ctl.snapshot_diff(snapshot_records(lines, ["company_number", "etag"]), dates))
 
 
 def controller_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per controller link: first and last line snapshot, snapshots listing it, longest unbroken run."""
     lines = _lines(spark, tables_dir)
     dates = [r[0] for r in lines.select("snapshot_date").distinct().collect()]
-    return ctl.controller_tenure(snapshot_records(lines), dates)
+    return ctl.controller_tenure(snapshot_records(lines, ["line_no"]), dates)
 
 
 def sanctioned_controllers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +138,8 @@ def sanctioned_controllers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def verification_overdue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active individuals of the latest snapshot whose verification statement is overdue."""
-    return ctl.verification_overdue(_latest(spark, tables_dir))
+    verification = ["appointment_verification_statement_date", "appointment_verification_statement_due_on"]
+    return ctl.verification_overdue(_latest(spark, tables_dir, "company_number", *ACTIVITY, *verification))
 
 
 # --- line and delivery quality -----------------------------------------------------------------
@@ -395,8 +403,12 @@ def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hist.observations(
-        read_table(spark, tables_dir, "psc_current"), _nested(spark, tables_dir), _accepted(spark, tables_dir)
+    """All observations, stored in their few columns: the history jobs read them more than once, and
+    the lines are to be parsed only once."""
+    return cut_lineage(
+        hist.observations(
+            read_table(spark, tables_dir, "psc_current"), _nested(spark, tables_dir), _accepted(spark, tables_dir)
+        )
     )
 
 
@@ -442,19 +454,19 @@ def upsert_current(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def approx_birth_year_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_birth_year_quantiles(_records(spark, tables_dir))
+    return approx.approx_birth_year_quantiles(_records(spark, tables_dir, "kind", "birth_year"))
 
 
 def approx_controllers_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_controllers_quantiles(_latest(spark, tables_dir))
+    return approx.approx_controllers_quantiles(_latest(spark, tables_dir, "company_number", *ACTIVITY))
 
 
 def approx_top_localities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_top_localities(_latest(spark, tables_dir))
+    return approx.approx_top_localities(_latest(spark, tables_dir, "locality"))
 
 
 def approx_distinct_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_distinct_persons(_records(spark, tables_dir))
+    return approx.approx_distinct_persons(_records(spark, tables_dir, *PERSON))
 
 
 def approx_distinct_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -465,11 +477,11 @@ def approx_distinct_companies(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def corporate_control_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.corporate_control_edges(_latest(spark, tables_dir))
+    return graph.corporate_control_edges(_latest(spark, tables_dir, "company_number", "registration_number", *ACTIVITY))
 
 
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cut_lineage(graph.corporate_control_edges(_latest(spark, tables_dir)))
+    return cut_lineage(corporate_control_edges(spark, tables_dir))
 
 
 def company_control_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -574,6 +586,13 @@ def ingest_wide(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return ingest.ingest_wide(spark, _responses(spark, tables_dir), out_dir or work_dir(spark, "ingest_wide"))
 
 
+def ingest_raw_zone(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land every part's usable archive in the raw zone, then build the flat table from the zone alone."""
+    target = out_dir or work_dir(spark, "ingest_raw_zone")
+    landing.land_raw(_responses(spark, tables_dir), target)
+    return ingest.ingest_wide_from_zone(spark, target, f"{target}/tables")
+
+
 def ingest_long(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     target = out_dir or work_dir(spark, "ingest_long")
     return ingest.ingest_long(spark, _responses(spark, tables_dir), target, zone_root=f"{target}/zone")

@@ -333,5 +333,5 @@ def sanctioned_controllers(lines: DataFrame) -> DataFrame:
     classified = parse_typed(spread(lines), keep_parsed=True)
     accepted = classified.where(F.col("reason").isNull()).withColumn("_sanctioned", F.coalesce(sanctioned, F.lit(False)))
     flat = project_record(accepted, keep=["snapshot_date", "landed_at", "line_no", "_sanctioned"], validated=True)
-    latest = latest_per_link(flat)
+    latest = latest_per_link(flat, ["company_number", "name", "kind", "_sanctioned"])
     return latest.where("_sanctioned").select("snapshot_date", "link", "company_number", "name", "kind")

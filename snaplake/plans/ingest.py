@@ -27,7 +27,7 @@ from snaplake.operators.typed import REASON_MALFORMED, classify_lines, is_single
 from snaplake.registry import FLAT_LAYOUT, LONG_DATE_COLUMNS, LONG_INT_CASTS, RECORD_LAYOUT
 from snaplake.session import spread
 from snaplake.sinks.files import read_csv, write_csv, write_parquet
-from snaplake.sources.parts import archive_lines, parse_part_name, usable_archives
+from snaplake.sources.parts import archive_lines, landed_archives, parse_part_name, usable_archives
 
 
 _SPARK_FLAT_TYPES = {"string": T.StringType(), "boolean": T.BooleanType(), "int": T.IntegerType(), "date": T.DateType()}
@@ -83,21 +83,32 @@ def ingest_wide_from_lines(spark: SparkSession, lines: DataFrame, out_dir: str)
 def ingest_wide(spark: SparkSession, responses: DataFrame, out_dir: str) -> DataFrame:
     """Flat table (CSV with header) and rejects table from downloaded archives.
 
-    Per file the latest complete archive with status 200 is used; its first member is split on LF.
-    A line that is not valid UTF-8 is rejected as malformed_json. Writes <out_dir>/flat (CSV) and
-    <out_dir>/rejects (source_file, line_no, reason; Parquet); a write error fails the job.
-    Returns the flat table as read back from the CSV.
+    Per file the latest complete archive with status 200 is used; see `archives_to_wide` for the rest.
     """
-    lines = spread(archive_lines(usable_archives(responses), member="first").where(F.col("error").isNull()))
-    bad_text = lines.where(~F.col("valid_utf8")).select(
-        "source_file", "line_no", F.lit(REASON_MALFORMED).alias("reason")
-    )
-    good = lines.where(F.col("valid_utf8"))
-    classified, flat, rejects = wide_tables(good, [], ["source_file", "line_no"])
+    return archives_to_wide(spark, usable_archives(responses), out_dir)
+
+
+def ingest_wide_from_zone(spark: SparkSession, zone_root: str, out_dir: str) -> DataFrame:
+    """Flat table (CSV with header) and rejects table from the archives landed under `zone_root`."""
+    return archives_to_wide(spark, landed_archives(spark, zone_root), out_dir)
+
+
+def archives_to_wide(spark: SparkSession, archives: DataFrame, out_dir: str) -> DataFrame:
+    """Flat table and rejects table from complete archives (fetch_id, file_name, body).
+
+    Each archive's first member is split on LF. A line that is not valid UTF-8 is rejected as
+    malformed_json. Writes <out_dir>/flat (CSV) and <out_dir>/rejects (source_file, line_no, reason;
+    Parquet); a write error fails the job. Returns the flat table as read back from the CSV.
+    """
+    lines = spread(archive_lines(archives, member="first").where(F.col("error").isNull()))
+    # A line without readable text is judged as the replacement character, which is no JSON. So one
+    # classification covers all lines, and the archives are decompressed once for both tables.
+    lines = lines.withColumn("value", F.when(F.col("valid_utf8"), F.col("value")).otherwise("\N{REPLACEMENT CHARACTER}"))
+    classified, flat, rejects = wide_tables(lines, [], ["source_file", "line_no"])
     classified.persist(StorageLevel.DISK_ONLY)
     try:
         write_csv(flat, f"{out_dir}/flat")
-        write_parquet(rejects.unionByName(bad_text), f"{out_dir}/rejects", replace_partitions=False)
+        write_parquet(rejects, f"{out_dir}/rejects", replace_partitions=False)
     finally:
         classified.unpersist()
     return read_csv(spark, f"{out_dir}/flat", FLAT_SCHEMA)

@@ -43,12 +43,14 @@ def accepted_flat(classified: DataFrame) -> DataFrame:
     return project_record(accepted, keep=keep, validated=True)
 
 
-def latest_per_link(flat: DataFrame) -> DataFrame:
+def latest_per_link(flat: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (snapshot_date, link): the copy with the latest landed_at, then highest line_no.
 
-    Rows whose link is 'No data provided' are left out.
+    Rows whose link is 'No data provided' are left out. `columns` names what the caller needs beside
+    snapshot_date and link: Spark can't drop unused fields of the chosen copy by itself, so only these
+    are shuffled. Without it, every column is kept.
     """
-    rest = [c for c in flat.columns if c not in ("snapshot_date", "link")]
+    rest = [c for c in columns or flat.columns if c not in ("snapshot_date", "link")]
     best = F.max_by(F.struct(*rest), F.struct("landed_at", "line_no")).alias("_best")
     # Partitioned by link alone: that clusters (snapshot_date, link) for this choice and leaves the
     # records ready for every later step keyed by link (history per link, latest record per link),
@@ -61,12 +63,12 @@ def latest_per_link(flat: DataFrame) -> DataFrame:
         .select("snapshot_date", "link", "_best.*")
     )
     order = [c for c in FLAT_COLUMNS] + [c for c in flat.columns if c not in FLAT_COLUMNS]
-    return out.select(*order)
+    return out.select(*[c for c in order if c in out.columns])
 
 
-def snapshot_records(lines: DataFrame) -> DataFrame:
-    """Snapshot records of a lines table (see module docstring)."""
-    return latest_per_link(accepted_flat(classified_lines(lines)))
+def snapshot_records(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Snapshot records of a lines table (see module docstring), with `columns` or all of them."""
+    return latest_per_link(accepted_flat(classified_lines(lines)), columns)
 
 
 def has_snapshot_records(lines: DataFrame) -> bool:
@@ -91,16 +93,20 @@ def latest_snapshot_date(lines: DataFrame):
     return None
 
 
-def latest_snapshot_records(lines: DataFrame) -> DataFrame:
-    """Snapshot records of the latest snapshot only.
+def latest_snapshot_records(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Snapshot records of the latest snapshot only, with `columns` or all of them.
 
     The date filter is applied to the lines before parsing, so it reaches the Parquet scan and
     only that snapshot's lines are read and parsed.
     """
     d = latest_snapshot_date(lines)
     if d is None:
-        return snapshot_records(lines.where(F.lit(False)))
-    return snapshot_records(lines.where(F.col("snapshot_date") == F.lit(d)))
+        return snapshot_records(lines.where(F.lit(False)), columns)
+    return snapshot_records(lines.where(F.col("snapshot_date") == F.lit(d)), columns)
+
+
+# What `is_active` reads.
+ACTIVITY = ["kind", "ceased", "ceased_on"]
 
 
 def is_active() -> Column:

@@ -185,6 +185,26 @@ def test_ingest_wide_from_archives_accounts_for_every_line(spark, tmp_path):
     assert flat.count() + rejects.count() + blank == lines_read
 
 
+def test_from_manifest_to_flat_table_through_the_raw_zone(spark, tmp_path):
+    from snaplake.plans.ingest import ingest_wide_from_zone
+
+    source = tmp_path / "source"
+    source.mkdir()
+    for part, number in ((1, "00000001"), (2, "00000002")):
+        line = f'{{"company_number":"{number}","data":{{"name":"Made up {part}"}}}}\n{{broken\n'
+        (source / f"psc-snapshot-2026-01-05_{part}of3.zip").write_bytes(_zip([(f"psc-snapshot-2026-01-05_{part}of3.txt", line.encode())]))
+    zone = str(tmp_path / "zone")
+    landed = fetch_and_land(snapshot_manifest(spark, "2026-01-05", 3, "file://" + str(source)), zone).collect()
+    assert sorted((r.part, r.landed) for r in landed) == [(1, True), (2, True), (3, False)]
+    flat = ingest_wide_from_zone(spark, zone, str(tmp_path / "wide"))
+    assert sorted((r.company_number, r.name) for r in flat.collect()) == [("00000001", "Made up 1"), ("00000002", "Made up 2")]
+    rejects = spark.read.parquet(str(tmp_path / "wide" / "rejects")).collect()
+    assert sorted((r.source_file[-8:], r.line_no, r.reason) for r in rejects) == [
+        ("1of3.zip", 2, "malformed_json"),
+        ("2of3.zip", 2, "malformed_json"),
+    ]
+
+
 def test_resume_landing_is_idempotent(spark, tmp_path):
     names = [f"psc-snapshot-2026-01-05_{i}of3.zip" for i in (1, 2)]
     resp = _responses(

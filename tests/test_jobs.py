@@ -84,3 +84,22 @@ def test_quantile_ranks_within_bound(spark, small_dir):
 def test_jobs_run_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
     assert df.count() >= 0
+
+
+def test_raw_zone_gives_the_same_flat_table_as_the_responses(spark, odd_dir, tmp_path):
+    direct = jobs.ingest_wide(spark, odd_dir, str(tmp_path / "direct"))
+    landed = jobs.ingest_raw_zone(spark, odd_dir, str(tmp_path / "landed"))
+    assert not direct.isEmpty()
+    assert direct.exceptAll(landed).isEmpty() and landed.exceptAll(direct).isEmpty()
+
+
+def test_reports_shuffle_only_the_columns_they_read(spark, odd_dir):
+    plan = jobs.controllers_per_company(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    repartitioned = plan[plan.index("RepartitionByExpression") :].split("\n")[1]
+    assert "company_number" in repartitioned
+    assert not any(name in repartitioned for name in ("postal_code", "surname", "etag", "natures_of_control"))
+
+
+def test_history_parses_the_lines_once(spark, odd_dir):
+    plan = jobs.new_controllers_by_snapshot(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "parse_json" not in plan and "psc_lines" not in plan
