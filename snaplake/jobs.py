@@ -7,6 +7,8 @@ fresh folder under the session's shared checkpoint folder and return what they r
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from snaplake.operators import project, reshape, serialize
 from snaplake.plans import approx, graph, ingest, landing
 from snaplake.plans import controllers as ctl
 from snaplake.plans import history as hist
+from snaplake.plans import persons
 from snaplake.plans import quality as qa
 from snaplake.plans.records import (
     ACTIVITY,
@@ -122,6 +125,23 @@ def company_controller_changes(spark: SparkSession, tables_dir: str) -> DataFram
     return ctl.company_controller_changes(ctl.snapshot_diff(snapshot_records(lines, ["company_number", "etag"]), dates))
 
 
+def record_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every changed field of every controller between consecutive line snapshots, before and after."""
+    lines = _lines(spark, tables_dir)
+    dates = [r[0] for r in lines.select("snapshot_date").distinct().collect()]
+    return ctl.record_field_changes(snapshot_records(lines, [*FLAT_COLUMNS, "natures_of_control"]), dates)
+
+
+def disclosure_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a company of the latest snapshot had neither a controller nor a statement in force."""
+    return ctl.disclosure_gaps(_latest(spark, tables_dir, "company_number", "notified_on", "ceased", "ceased_on"))
+
+
+def match_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A person id for every individual's record of the latest snapshot, despite spelling variants."""
+    return persons.match_persons(_latest(spark, tables_dir, "company_number", *PERSON))
+
+
 def controller_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per controller link: first and last line snapshot, snapshots listing it, longest unbroken run."""
     lines = _lines(spark, tables_dir)
@@ -165,6 +185,11 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qa.redelivered_files(_lines(spark, tables_dir))
 
 
+def reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file, the record count on its summary line against the lines received."""
+    return qa.reconcile_totals(_lines(spark, tables_dir))
+
+
 def company_number_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qa.company_number_audit(_classified(spark, tables_dir))
 
@@ -496,6 +521,12 @@ def ultimate_controller(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.ultimate_controllers(_edges(spark, tables_dir))
 
 
+def trace_to_individuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every company, the nearest company up its control chain that an individual controls."""
+    records = cut_lineage(_latest(spark, tables_dir, "company_number", "registration_number", *ACTIVITY))
+    return graph.trace_to_individuals(records, graph.corporate_control_edges(records))
+
+
 # --- archives, landing and ingestion -----------------------------------------------------------
 
 # The recorded download responses cover this snapshot of 31 parts, requested from this address.
@@ -586,11 +617,18 @@ def ingest_wide(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return ingest.ingest_wide(spark, _responses(spark, tables_dir), out_dir or work_dir(spark, "ingest_wide"))
 
 
-def ingest_raw_zone(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land every part's usable archive in the raw zone, then build the flat table from the zone alone."""
-    target = out_dir or work_dir(spark, "ingest_raw_zone")
-    landing.land_raw(_responses(spark, tables_dir), target)
-    return ingest.ingest_wide_from_zone(spark, target, f"{target}/tables")
+def ingest_from_raw_zone(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the snapshot's usable archives that the raw zone lacks, then build the flat table from the zone alone.
+
+    <out_dir> holds the zone. A run on the same folder lands only what is still missing. Every run writes its
+    tables (a status row per part, flat and rejects) to a folder of its own under <out_dir>/runs.
+    """
+    target = out_dir or work_dir(spark, "ingest_from_raw_zone")
+    status = landing.complete_zone(spark, _responses(spark, tables_dir), target, RESPONSES_SNAPSHOT, RESPONSES_PARTS)
+    tables = f"{target}/runs/{uuid.uuid4().hex}"
+    status.write.parquet(f"{tables}/status")
+    year, month, day = RESPONSES_SNAPSHOT.split("-")
+    return ingest.ingest_wide_from_zone(spark, target, tables, f"raw/year={year}/month={month}/day={day}")
 
 
 def ingest_long(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

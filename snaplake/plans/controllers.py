@@ -10,7 +10,7 @@ of records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.functions.text import normalize_company_number, normalize_name, unicode_trim
@@ -335,3 +335,74 @@ def sanctioned_controllers(lines: DataFrame) -> DataFrame:
     flat = project_record(accepted, keep=["snapshot_date", "landed_at", "line_no", "_sanctioned"], validated=True)
     latest = latest_per_link(flat, ["company_number", "name", "kind", "_sanctioned"])
     return latest.where("_sanctioned").select("snapshot_date", "link", "company_number", "name", "kind")
+
+
+def record_field_changes(records: DataFrame, dates: list) -> DataFrame:
+    """One row per field that differs between a controller's records of two consecutive snapshot dates.
+
+    Columns: snapshot_date, previous_date, link, field, value_before, value_after, etag_changed. Values are
+    compared and given as text; natures_of_control as its distinct elements in order. `dates` are the
+    snapshot dates to pair. Records come partitioned by link, so looking back at a link's previous record
+    needs no further shuffle, and a link has one record a snapshot.
+    """
+    natures = F.array_join(F.array_sort(F.array_distinct("natures_of_control")), ", ")
+    listed = F.when(F.size("natures_of_control") > 0, natures).otherwise(NO_DATA)
+    fields = {name: F.col(name).cast("string") for name in FLAT_COLUMNS if name not in ("link", "etag")}
+    fields["natures_of_control"] = listed
+    texts = records.select("snapshot_date", "link", "etag", F.array(*fields.values()).alias("after"))
+    by_date = Window.partitionBy("link").orderBy("snapshot_date")
+    before = {name: F.lag(column).over(by_date) for name, column in (("before", "after"), ("etag_before", "etag"), ("date_before", "snapshot_date"))}
+    steps = F.broadcast(date_steps(records.sparkSession, dates).select("snapshot_date", "previous_date"))
+    pairs = texts.withColumns(before).join(steps, "snapshot_date").where("date_before = previous_date")
+    names = F.array(*map(F.lit, fields))
+    compared = F.arrays_zip(names.alias("field"), F.col("before").alias("value_before"), F.col("after").alias("value_after"))
+    changed = F.filter(compared, lambda field: ~field["value_before"].eqNullSafe(field["value_after"]))
+    return pairs.select(
+        "snapshot_date", "previous_date", "link", F.inline(changed).alias("field", "value_before", "value_after"), (F.col("etag") != F.col("etag_before")).alias("etag_changed")
+    )
+
+
+def disclosure_gaps(records: DataFrame) -> DataFrame:
+    """Per company, each longest run of days on which none of its records was in force.
+
+    Columns: company_number, gap_from, gap_to, days, still_open (the gap reaches the snapshot's date) and
+    certain (every record of the company says when it was in force). A record is in force from its
+    notification to the day before it ceased. The days from a company's first notification to the
+    snapshot's date are looked at.
+
+    Records are combined by their first day before a company's days are put in order, so a company with very
+    many records costs at most one row for each day.
+    """
+    epoch, last_day = F.lit(EPOCH), F.col("snapshot_date")
+    unknown = (F.col("notified_on") == epoch) | (F.col("ceased") & (F.col("ceased_on") == epoch))
+    # `until` is the first day no longer in force.
+    until = F.when(F.col("ceased_on") == epoch, F.date_add(last_day, 1)).otherwise(F.least("ceased_on", F.date_add(last_day, 1)))
+    company = ["snapshot_date", "company_number"]
+    days = (
+        records.select(
+            "snapshot_date",
+            normalize_company_number("company_number").alias("company_number"),
+            F.when(~unknown, F.col("notified_on")).alias("start"),
+            until.alias("until"),
+        )
+        .groupBy(*company, "start")
+        .agg(F.max("until").alias("until"))
+        .withColumn("certain", F.every(F.col("start").isNotNull()).over(Window.partitionBy(*company)))
+        .where(F.col("start") <= last_day)
+    )
+    in_order = Window.partitionBy(*company).orderBy("start")
+    # A record that ceased at once covers no day; only as the first one does it matter, as it opens the history.
+    days = days.withColumn("place", F.row_number().over(in_order)).where("place = 1 or until > start")
+    covered = F.greatest(F.max("until").over(in_order), F.min("start").over(in_order))
+    following = F.lead("start", 1).over(in_order)
+    gaps = days.select(
+        *company, "certain", covered.alias("gap_from"), F.date_sub(F.coalesce(following, F.date_add(last_day, 1)), 1).alias("gap_to")
+    )
+    return gaps.where("gap_from <= gap_to").select(
+        "company_number",
+        "gap_from",
+        "gap_to",
+        (F.datediff("gap_to", "gap_from") + 1).alias("days"),
+        (F.col("gap_to") == last_day).alias("still_open"),
+        "certain",
+    )

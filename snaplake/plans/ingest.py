@@ -32,6 +32,8 @@ from snaplake.sources.parts import archive_lines, landed_archives, parse_part_na
 
 _SPARK_FLAT_TYPES = {"string": T.StringType(), "boolean": T.BooleanType(), "int": T.IntegerType(), "date": T.DateType()}
 FLAT_SCHEMA = T.StructType([T.StructField(n, _SPARK_FLAT_TYPES[k], True) for n, _, k in FLAT_LAYOUT])
+# Where a row of the flat table comes from: its snapshot, part and line.
+ORIGIN = T.StructType([T.StructField("snapshot_date", T.DateType()), T.StructField("part", T.IntegerType()), T.StructField("line_no", T.LongType())])
 
 
 @contextlib.contextmanager
@@ -88,30 +90,36 @@ def ingest_wide(spark: SparkSession, responses: DataFrame, out_dir: str) -> Data
     return archives_to_wide(spark, usable_archives(responses), out_dir)
 
 
-def ingest_wide_from_zone(spark: SparkSession, zone_root: str, out_dir: str) -> DataFrame:
-    """Flat table (CSV with header) and rejects table from the archives landed under `zone_root`."""
-    return archives_to_wide(spark, landed_archives(spark, zone_root), out_dir)
+def ingest_wide_from_zone(spark: SparkSession, zone_root: str, out_dir: str, zone: str = "raw") -> DataFrame:
+    """Flat table (CSV with header) and rejects table from the archives landed in a zone or a folder of it.
+
+    Each row also says where it comes from: snapshot_date, part and line_no.
+    """
+    return archives_to_wide(spark, landed_archives(spark, zone_root, zone), out_dir, ORIGIN)
 
 
-def archives_to_wide(spark: SparkSession, archives: DataFrame, out_dir: str) -> DataFrame:
+def archives_to_wide(spark: SparkSession, archives: DataFrame, out_dir: str, origin: T.StructType = T.StructType([])) -> DataFrame:
     """Flat table and rejects table from complete archives (fetch_id, file_name, body).
 
     Each archive's first member is split on LF. A line that is not valid UTF-8 is rejected as
     malformed_json. Writes <out_dir>/flat (CSV) and <out_dir>/rejects (source_file, line_no, reason;
-    Parquet); a write error fails the job. Returns the flat table as read back from the CSV.
+    Parquet); a write error fails the job. Returns the flat table as read back from the CSV, with the
+    columns of `ORIGIN` that `origin` names.
     """
     lines = spread(archive_lines(archives, member="first").where(F.col("error").isNull()))
     # A line without readable text is judged as the replacement character, which is no JSON. So one
     # classification covers all lines, and the archives are decompressed once for both tables.
     lines = lines.withColumn("value", F.when(F.col("valid_utf8"), F.col("value")).otherwise("\N{REPLACEMENT CHARACTER}"))
-    classified, flat, rejects = wide_tables(lines, [], ["source_file", "line_no"])
+    day, part, _ = parse_part_name(F.col("source_file"))
+    lines = lines.withColumns({"snapshot_date": day, "part": part})
+    classified, flat, rejects = wide_tables(lines, origin.fieldNames(), ["source_file", "line_no"])
     classified.persist(StorageLevel.DISK_ONLY)
     try:
         write_csv(flat, f"{out_dir}/flat")
         write_parquet(rejects, f"{out_dir}/rejects", replace_partitions=False)
     finally:
         classified.unpersist()
-    return read_csv(spark, f"{out_dir}/flat", FLAT_SCHEMA)
+    return read_csv(spark, f"{out_dir}/flat", T.StructType(FLAT_SCHEMA.fields + origin.fields))
 
 
 # --- long --------------------------------------------------------------------------------------

@@ -88,9 +88,17 @@ def test_jobs_run_on_odd_rows(spark, odd_dir, name):
 
 def test_raw_zone_gives_the_same_flat_table_as_the_responses(spark, odd_dir, tmp_path):
     direct = jobs.ingest_wide(spark, odd_dir, str(tmp_path / "direct"))
-    landed = jobs.ingest_raw_zone(spark, odd_dir, str(tmp_path / "landed"))
+    landed = jobs.ingest_from_raw_zone(spark, odd_dir, str(tmp_path / "landed"))
+    records = landed.drop("snapshot_date", "part", "line_no")
     assert not direct.isEmpty()
-    assert direct.exceptAll(landed).isEmpty() and landed.exceptAll(direct).isEmpty()
+    assert direct.exceptAll(records).isEmpty() and records.exceptAll(direct).isEmpty()
+    assert landed.select("part", "line_no").distinct().count() == landed.count()
+
+    again = jobs.ingest_from_raw_zone(spark, odd_dir, str(tmp_path / "landed"))
+    assert landed.exceptAll(again).isEmpty() and again.exceptAll(landed).isEmpty()
+    runs = spark.read.option("recursiveFileLookup", "true").parquet(*map(str, (tmp_path / "landed" / "runs").glob("*/status")))
+    counts = {r.status: r["count"] for r in runs.groupBy("status").count().collect()}
+    assert counts["landed"] == counts["kept"] > 0 and sum(counts.values()) == 62
 
 
 def test_reports_shuffle_only_the_columns_they_read(spark, odd_dir):
