@@ -717,7 +717,7 @@ def stream_ingest_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "stream_reject_counts")
     streams.reject_counts_stream(_line_stream(spark, tables_dir), out, ck)
-    return spark.read.parquet(f"{out}/current")
+    return streams.read_newest_result(spark, out)
 
 
 def stream_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -735,4 +735,4 @@ def stream_dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_snapshot_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "stream_snapshot_completeness")
     streams.snapshot_completeness_stream(_line_stream(spark, tables_dir), out, ck)
-    return spark.read.parquet(f"{out}/current")
+    return streams.read_newest_result(spark, out)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from snaplake.operators.lines import drop_blank_lines
 from snaplake.operators.project import project_record
 from snaplake.operators.typed import classify_lines
-from snaplake.registry import FLAT_COLUMNS
+from snaplake.registry import FLAT_COLUMNS, NO_DATA
 
 LINE_SCHEMA = T.StructType(
     [
@@ -73,6 +73,16 @@ def _batch_path(out: str, batch_id: int) -> str:
     return f"{out}/batch_id={batch_id}"
 
 
+def read_newest_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The result of the newest batch, for jobs whose batches each write their whole result to a new folder.
+
+    Results in place are never overwritten by later batches, so readers always find a whole one.
+    """
+    results = spark.read.parquet(out_dir)
+    newest = results.agg(F.max("batch_id")).first()[0]
+    return results.where(F.col("batch_id").eqNullSafe(F.lit(newest))).drop("batch_id")
+
+
 def ingest_wide_stream(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Continuously classify landed lines into the flat table and the rejects table.
 
@@ -103,7 +113,7 @@ def reject_counts_stream(lines: DataFrame, out_dir: str, checkpoint: str) -> Non
     Windows are one hour long and aligned to whole hours of the stored (zone-less) landing time,
     whatever the session time zone; window_start is the hour's start. The
     state holds one count per (hour, reason), which is tiny, so there is no watermark and a line
-    landing late still counts in its hour; each batch rewrites the whole result table.
+    landing late still counts in its hour. Each batch writes the whole result anew (see read_newest_result).
     """
     classified = classify_lines(drop_blank_lines(lines))
     counts = (
@@ -114,38 +124,59 @@ def reject_counts_stream(lines: DataFrame, out_dir: str, checkpoint: str) -> Non
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/current")
+        batch.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
 
     run_available(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
 
 
-def latest_state_stream(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
+def latest_state_stream(lines: DataFrame, out_dir: str, checkpoint: str, merge_every: int = 50) -> None:
     """The latest accepted record of every controller link, kept in the streaming state store.
 
     The running aggregate keeps, per link, the record with the greatest (snapshot_date,
-    landed_at, line_no). Each batch appends the links it changed under its batch id; a link's
-    current record is the one from its highest batch id (see read_latest_state).
+    landed_at, line_no). Each batch writes the links it changed to <out_dir>/changes. Every `merge_every`
+    batches, the changes so far are merged into the state table by link and stored as its next version
+    under <out_dir>/state, so that reading the state (see read_latest_state) costs one version and a
+    bounded number of batches however long the stream has run.
     """
+    spark = lines.sparkSession
     classified = classify_lines(drop_blank_lines(lines))
     flat = project_record(
         classified.where(F.col("reason").isNull()), keep=["snapshot_date", "landed_at", "line_no"], validated=True
-    ).where(F.col("link") != "No data provided")
+    ).where(F.col("link") != NO_DATA)
     rest = [c for c in FLAT_COLUMNS if c != "link"] + ["snapshot_date"]
     latest = flat.groupBy("link").agg(
         F.max_by(F.struct(*rest), F.struct("snapshot_date", "landed_at", "line_no")).alias("r")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("link", "r.*").write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
-
+        # A version is stored before its batch's changes: readers take it up once those are there too.
+        if batch_id > 0 and batch_id % merge_every == 0:
+            read_latest_state(spark, out_dir, before=batch_id).write.mode("overwrite").parquet(_batch_path(f"{out_dir}/state", batch_id))
+        batch.select("link", "r.*").write.mode("overwrite").parquet(_batch_path(f"{out_dir}/changes", batch_id))
+
+    # Empty tables make the state readable before the first batch.
+    nothing = latest.select("link", "r.*").schema
+    for table in ("changes", "state"):
+        spark.createDataFrame([], nothing).write.mode("ignore").parquet(_batch_path(f"{out_dir}/{table}", -1))
     run_available(latest.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
-def read_latest_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current record per link: the row written by the highest batch id."""
-    changes = spark.read.parquet(out_dir)
-    rest = [c for c in changes.columns if c not in ("link", "batch_id")]
-    latest = changes.groupBy("link").agg(F.max_by(F.struct(*rest), F.col("batch_id")).alias("r"))
+def read_latest_state(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """Current record per link: the newest stored version with later changes merged in by link.
+
+    `before` leaves out what that batch and later ones wrote.
+    """
+    changes, state = (spark.read.parquet(f"{out_dir}/{table}") for table in ("changes", "state"))
+    if before is not None:
+        changes = changes.where(F.col("batch_id") < before)
+    newest = changes.agg(F.max("batch_id")).first()[0]
+    version = None if newest is None else state.where(F.col("batch_id") <= newest).agg(F.max("batch_id")).first()[0]
+    version = -1 if version is None else version
+    # A version holds what came before its batch, so the batch's own changes are newer.
+    stored = state.where(F.col("batch_id") == version).withColumn("batch_id", F.lit(-2))
+    rows = stored.unionByName(changes.where(F.col("batch_id") >= version))
+    rest = [c for c in rows.columns if c not in ("link", "batch_id")]
+    latest = rows.groupBy("link").agg(F.max_by(F.struct(*rest), F.col("batch_id")).alias("r"))
     return latest.select(*[F.col("link") if c == "link" else F.col(f"r.{c}") for c in FLAT_COLUMNS], "r.snapshot_date")
 
 
@@ -189,7 +220,7 @@ def snapshot_completeness_stream(lines: DataFrame, out_dir: str, checkpoint: str
     seen), whether they are all there, and the first and last arrival.
 
     The per-snapshot part set is bounded by the snapshot's part count, so it is kept as a set in
-    the running aggregate; each batch rewrites the small result table.
+    the running aggregate. Each batch writes the whole small result anew (see read_newest_result).
     """
     agg = lines.groupBy("snapshot_date").agg(
         F.max("total_parts").alias("total_parts"),
@@ -207,6 +238,6 @@ def snapshot_completeness_stream(lines: DataFrame, out_dir: str, checkpoint: str
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/current")
+        batch.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
 
     run_available(result.writeStream.outputMode("complete").foreachBatch(write), checkpoint)

@@ -56,6 +56,18 @@ def test_latest_state_keeps_newest_snapshot_even_when_it_arrives_first(spark, tm
     assert [(r.link, r.etag, r.snapshot_date) for r in state] == [("/company/00000001/p/1", "new", dt.date(2026, 1, 12))]
 
 
+def test_latest_state_merges_changes_into_versions(spark, tmp_path):
+    landing, out, ckpt = _files(tmp_path)
+    rec = '{"company_number":"00000001","data":{"etag":"%s","links":{"self":"/company/00000001/p/%d"}}}'
+    for i in range(5):
+        _land(spark, landing, f"f{i}", [rec % (f"e{i}", i % 3)], f"2026-01-0{i + 1}", f"2026-01-0{i + 1} 06:00:00", f"f{i}.zip")
+        streams.latest_state_stream(streams.line_stream(spark, landing), out, ckpt, merge_every=2)
+    state = {r.link[-1]: r.etag for r in streams.read_latest_state(spark, out).collect()}
+    assert state == {"0": "e3", "1": "e4", "2": "e2"}
+    versions = spark.read.parquet(f"{out}/state").groupBy("batch_id").count().collect()
+    assert {r.batch_id: r["count"] for r in versions} == {2: 2, 4: 3}
+
+
 def test_dedup_keeps_first_delivery(spark, tmp_path):
     landing, out, ckpt = _files(tmp_path)
     _land(spark, landing, "f1", ["x", "y", "y"], "2026-01-05", "2026-01-05 06:00:00", "a.zip")
@@ -72,12 +84,12 @@ def test_reject_counts_and_completeness(spark, tmp_path):
     _land(spark, landing, "f1", bad[:3], "2026-01-05", "2026-01-05 06:10:00", "psc_1of2.zip")
     _land(spark, landing, "f2", bad[3:5], "2026-01-05", "2026-01-05 06:50:00", "psc_2of2.zip")
     streams.reject_counts_stream(streams.line_stream(spark, landing, files_per_batch=1), out, str(tmp_path / "c1"))
-    got = {(r.window_start, r.reason): r.rejects for r in spark.read.parquet(f"{out}/current").collect()}
+    got = {(r.window_start, r.reason): r.rejects for r in streams.read_newest_result(spark, out).collect()}
     hour = dt.datetime(2026, 1, 5, 6)
     assert got == {(hour, "malformed_json"): 1, (hour, "missing_required"): 2, (hour, "type_mismatch"): 1, (hour, "bad_date"): 1}
 
     out2 = str(tmp_path / "out2")
     lines = streams.line_stream(spark, landing, files_per_batch=1).withColumn("part", F.expr("cast(line_no as int)"))
     streams.snapshot_completeness_stream(lines, out2, str(tmp_path / "c2"))
-    r = spark.read.parquet(f"{out2}/current").first()
+    r = streams.read_newest_result(spark, out2).first()
     assert (r.files, r.total_parts, r.complete) == (3, 1, False)
