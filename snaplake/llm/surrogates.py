@@ -12,16 +12,27 @@ from pyspark.sql import functions as F
 
 from snaplake.session import cut_lineage
 
+# Secrets are found by the word that they are assigned to. Passwords may hold any character. Other unquoted
+# values end where code goes on, and after a colon they need a digit, as plain words follow it in prose.
+QUOTED = r"""["']?\h*(?:=>|[:=]{1,2})\h*(?:"[^"\r\n]+"|'[^'\r\n]+')"""
+PASSWORD = r"(?i:password|passwd|passphrase|pwd)"
+TOKEN = r"(?i:token|secret|credential|(?:api|access|private|secret|auth)[_-]?key)"
+TOKEN_VALUE = r"[\w.+/=~*-]+"
+
 # What counts as an entity, by kind. A titled name is a form of address and one to three capitalised words.
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|\bpassword=\S+",
+    "secret": rf"\bAKIA[0-9A-Z]{{16}}\b|(?:{PASSWORD}|{TOKEN}){QUOTED}|{PASSWORD}[\"']?\h*(?:=>|[:=]{{1,2}})\h*\S+"
+    rf"|{TOKEN}[\"']?\h*(?:(?:=>|:?={{1,2}})\h*|:\h*(?=[^\s0-9]*[0-9])){TOKEN_VALUE}",
     "address": r"\b(?:[0-9]{1,3}\.){3}[0-9]{1,3}\b",
     "card": r"\b[0-9]{4}(?:[ -]?[0-9]{4}){3}\b",
     "phone": r"(?:\+[0-9]{1,3} ?)?\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}\b|\b[0-9]{3}-[0-9]{3}-[0-9]{4}\b",
     "name": r"\b(?:Mr|Mrs|Ms|Miss|Herr|Frau|Señora?|Sr|Sra|Madame|Monsieur|Г-н|Г-жа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+){0,2}",
 }
 ENTITY = "(?U)" + "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
+# A secret's value, without the word it is assigned to and the signs around it.
+SECRET_VALUE = rf"(?Us)^((?:(?:{PASSWORD}|{TOKEN})[\"']?\h*[:=])?[^\p{{L}}\p{{N}}]*)(.*?)([^\p{{L}}\p{{N}}]*)$"
+HEXADECIMAL = "^(?=.*[0-9])(?=.*[a-f])[0-9a-f]{16,}$"
 FEMALE_TITLE = r"^(?:Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Г-жа)\b"
 
 # Given names by gender and script, and syllables that family names are put together from.
@@ -60,6 +71,7 @@ def surrogate(entity: str, key: Column) -> Column:
         ),
         "",
     )
+    hexadecimal = lambda part: F.array_join(F.transform(F.split(part, ""), lambda c, i: pick("0123456789abcdef", i)), "")
     kept = lambda pattern: F.regexp_extract(entity, pattern, 1)
     whole = F.col(entity)
 
@@ -74,11 +86,17 @@ def surrogate(entity: str, key: Column) -> Column:
     words = F.size(F.split(whole, " "))
     name = F.concat_ws(" ", F.get(F.split(whole, " "), F.lit(0)), F.when(words > 2, given), family)
 
+    secret = F.regexp_extract(entity, SECRET_VALUE, 2)
+    new_secret = (
+        F.when(secret.rlike(HEXADECIMAL), hexadecimal(secret))
+        .when(secret.startswith("AKIA"), F.concat(F.lit("AKIA"), redrawn(F.regexp_extract(secret, "(?s)^AKIA(.*)$", 1))))
+        .otherwise(redrawn(secret))
+    )
+
     octets = F.concat_ws(".", *((number(place, 4) % 254 + 1).cast("string") for place in (1, 5, 9, 13)))
     return (
-        F.when(whole.contains("@"), F.concat(redrawn(kept(r"^(.*)\.[^.]*$")), F.lit("."), kept(r"\.([^.]*)$")))
-        .when(whole.startswith("AKIA"), F.concat(F.lit("AKIA"), redrawn(kept("^AKIA(.*)$"))))
-        .when(whole.startswith("password="), F.concat(F.lit("password="), redrawn(kept("^password=(.*)$"))))
+        F.when(whole.rlike(f"(?U)^(?:{PATTERNS['secret']})$"), F.concat(kept(SECRET_VALUE), new_secret, F.regexp_extract(entity, SECRET_VALUE, 3)))
+        .when(whole.contains("@"), F.concat(redrawn(kept(r"^(.*)\.[^.]*$")), F.lit("."), kept(r"\.([^.]*)$")))
         .when(whole.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"), octets)
         .when(whole.rlike(r"^[0-9(+]"), redrawn(whole))
         .otherwise(name)
