@@ -48,30 +48,60 @@ SYLLABLES = {
 }
 
 
+def _letters(first: str, last: str) -> str:
+    return "".join(map(chr, range(ord(first), ord(last) + 1)))
+
+
+# What characters are redrawn from, by the first pattern that they match. Letters of scripts without an
+# alphabet here become Latin ones, so that none of the real value stays.
+ALPHABETS = {
+    "[0-9]": "0123456789",
+    r"[\p{IsLatin}&&\p{Lu}]": _letters("A", "Z"),
+    r"\p{IsLatin}": _letters("a", "z"),
+    r"[\p{IsCyrillic}&&\p{Lu}]": _letters("А", "Я"),
+    r"\p{IsCyrillic}": _letters("а", "я"),
+    r"[\p{IsGreek}&&\p{Lu}]": _letters("Α", "Ρ"),
+    r"\p{IsGreek}": _letters("α", "ω"),
+    r"\p{IsHan}": _letters("\u4e00", "\u4eff"),
+    r"\p{IsHiragana}": _letters("\u3042", "\u3093"),
+    r"\p{IsKatakana}": _letters("\u30a2", "\u30f3"),
+    r"\p{IsHangul}": _letters("\uac00", "\uacff"),
+    r"\p{IsArabic}": _letters("\u0627", "\u063a"),
+    r"\p{IsHebrew}": _letters("\u05d0", "\u05ea"),
+    r"\p{IsDevanagari}": _letters("\u0915", "\u0928"),
+    r"\p{IsBengali}": _letters("\u0995", "\u09a8"),
+    r"\p{IsThai}": _letters("\u0e01", "\u0e2e"),
+    r"\p{IsGeorgian}": _letters("\u10d0", "\u10f0"),
+    r"[\p{IsArmenian}&&\p{Lu}]": _letters("\u0531", "\u0556"),
+    r"\p{IsArmenian}": _letters("\u0561", "\u0586"),
+    r"\p{L}": _letters("a", "z"),
+    r"\p{N}": "0123456789",
+}
+# Draws after which surrogates become longer with each further one, as those of the same length may be used up.
+DRAWS_OF_SAME_LENGTH = 4
+
+
 def entities(text: str) -> Column:
     """The entities of a text in order, repeated ones too."""
     return F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(ENTITY), F.lit(0))
 
 
-def surrogate(entity: str, key: Column) -> Column:
+def surrogate(entity: str, key: str, draw: int = 0) -> Column:
     """The entity's replacement under `key`: the same kind and form with other digits, letters or names."""
-    digest = F.sha2(F.concat_ws("|", key, F.col(entity)), 512)
-    number = lambda place, size: F.conv(F.substring(digest, place, size), 16, 10).cast("bigint")
-    value = lambda place: F.instr(F.lit("0123456789abcdef"), F.get(F.split(digest, ""), place % 128)) * 16 + F.instr(
-        F.lit("0123456789abcdef"), F.get(F.split(digest, ""), (place * 7 + 3) % 128)
-    )
-    pick = lambda alphabet, place: F.substring(F.lit(alphabet), value(place) % len(alphabet) + 1, F.lit(1))
-    redrawn = lambda part: F.array_join(
-        F.transform(
-            F.split(part, ""),
-            lambda c, i: F.when(c.rlike("[0-9]"), pick("0123456789", i))
-            .when(c.rlike("[a-z]"), pick("abcdefghijklmnopqrstuvwxyz", i))
-            .when(c.rlike("[A-Z]"), pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", i))
-            .otherwise(c),
-        ),
-        "",
-    )
-    hexadecimal = lambda part: F.array_join(F.transform(F.split(part, ""), lambda c, i: pick("0123456789abcdef", i)), "")
+    digest = F.sha2(F.concat_ws("|", F.lit(f"{key}|{draw}"), F.col(entity)), 512)
+    longer = max(draw - DRAWS_OF_SAME_LENGTH + 1, 0)
+    number = lambda place, size: F.pmod(F.xxhash64(digest, place), F.lit(size)).cast("int")
+    pick = lambda alphabet, place: F.substring(F.lit(alphabet), number(place, len(alphabet)) + 1, F.lit(1))
+
+    def character(c: Column, i: Column) -> Column:
+        # Marks go with the letters that they belonged to.
+        new = F.when(c.rlike(r"\p{M}"), "")
+        for pattern, alphabet in ALPHABETS.items():
+            new = new.when(c.rlike(pattern), pick(alphabet, i))
+        return new.otherwise(c)
+
+    redrawn = lambda part: F.array_join(F.transform(F.split(F.concat(F.lit("0" * longer), part), ""), character), "")
+    hexadecimal = lambda part: F.array_join(F.transform(F.split(F.concat(F.lit("0" * longer), part), ""), lambda c, i: pick("0123456789abcdef", i)), "")
     kept = lambda pattern: F.regexp_extract(entity, pattern, 1)
     whole = F.col(entity)
 
@@ -79,9 +109,9 @@ def surrogate(entity: str, key: Column) -> Column:
     gender = F.when(whole.rlike(FEMALE_TITLE), "female").otherwise("male")
     given, family = F.lit(None), F.lit(None)
     for (sex, letters), names in GIVEN_NAMES.items():
-        given = F.when((gender == sex) & (script == letters), F.element_at(F.array(*map(F.lit, names)), (number(1, 6) % len(names) + 1).cast("int"))).otherwise(given)
+        given = F.when((gender == sex) & (script == letters), F.element_at(F.array(*map(F.lit, names)), number(F.lit(-1), len(names)) + 1)).otherwise(given)
     for letters, parts in SYLLABLES.items():
-        joined = F.concat(*(F.element_at(F.array(*map(F.lit, parts)), (number(place, 1) + 1).cast("int")) for place in range(10, 16)))
+        joined = F.concat(*(F.element_at(F.array(*map(F.lit, parts)), number(F.lit(place), len(parts)) + 1) for place in range(6 + longer)))
         family = F.when(script == letters, F.initcap(joined)).otherwise(family)
     words = F.size(F.split(whole, " "))
     name = F.concat_ws(" ", F.get(F.split(whole, " "), F.lit(0)), F.when(words > 2, given), family)
@@ -93,7 +123,7 @@ def surrogate(entity: str, key: Column) -> Column:
         .otherwise(redrawn(secret))
     )
 
-    octets = F.concat_ws(".", *((number(place, 4) % 254 + 1).cast("string") for place in (1, 5, 9, 13)))
+    octets = F.concat_ws(".", *((number(F.lit(place), 254) + 1).cast("string") for place in range(4 + longer)))
     return (
         F.when(whole.rlike(f"(?U)^(?:{PATTERNS['secret']})$"), F.concat(kept(SECRET_VALUE), new_secret, F.regexp_extract(entity, SECRET_VALUE, 3)))
         .when(whole.contains("@"), F.concat(redrawn(kept(r"^(.*)\.[^.]*$")), F.lit("."), kept(r"\.([^.]*)$")))
@@ -107,13 +137,14 @@ def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
     """(entity, surrogate) for each distinct `entity`, with no surrogate given twice.
 
     Of entities that draw the same surrogate, the smallest keeps it and the others draw again with the
-    number of the draw added to the key, until none is left.
+    number of the draw added to the key, until none is left. Entities whose value has neither letters nor
+    digits, such as masked passwords, hide nothing and get no surrogate.
     """
-    waiting = cut_lineage(found.select("entity").distinct())
+    waiting = cut_lineage(found.select("entity").distinct().where(F.regexp_extract("entity", SECRET_VALUE, 2) != ""))
     settled: DataFrame | None = None
     draw = 0
     while draw == 0 or not waiting.isEmpty():
-        drawn = cut_lineage(waiting.withColumn("surrogate", surrogate("entity", F.lit(f"{key}|{draw}"))))
+        drawn = cut_lineage(waiting.withColumn("surrogate", surrogate("entity", key, draw)))
         free = drawn.where("surrogate <> entity")
         if settled is not None:
             free = free.join(settled.select("surrogate"), "surrogate", "left_anti")
@@ -133,9 +164,9 @@ def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", tex
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     mentions = cut_lineage(texts.select("doc_id", F.explode(F.array_distinct(entities("text"))).alias("entity")))
     replacements = (
-        mentions.join(assign_surrogates(mentions, key), "entity")
+        mentions.join(assign_surrogates(mentions, key), "entity", "left")
         .groupBy("doc_id")
-        .agg(F.map_from_entries(F.collect_set(F.struct("entity", "surrogate"))).alias("surrogates"))
+        .agg(F.map_from_entries(F.collect_set(F.struct("entity", F.coalesce("surrogate", "entity")))).alias("surrogates"))
     )
     rows = texts.join(replacements, "doc_id", "left").withColumn("entities", F.when(F.col("surrogates").isNotNull(), entities("text")))
     replaced = F.concat(F.transform("entities", lambda entity: F.col("surrogates")[entity]), F.array(F.lit("")))
