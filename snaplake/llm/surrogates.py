@@ -1,7 +1,7 @@
 """Personal data replaced by surrogates that keep its kind, form and identity.
 
-Every distinct entity gets one surrogate wherever it stands, so that mentions still refer to each other,
-and no two entities share one. Surrogates follow from a secret key: without it they can't be traced back,
+Every person, address, number or secret gets one surrogate wherever and however it is written, so that
+mentions still refer to each other, and no two share one. Surrogates follow from a secret key: without it they can't be traced back,
 and with it a later run gives the same ones.
 """
 
@@ -33,6 +33,7 @@ ENTITY = "(?U)" + "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 # A secret's value, without the word it is assigned to and the signs around it.
 SECRET_VALUE = rf"(?Us)^((?:(?:{PASSWORD}|{TOKEN})[\"']?\h*[:=])?[^\p{{L}}\p{{N}}]*)(.*?)([^\p{{L}}\p{{N}}]*)$"
 HEXADECIMAL = "^(?=.*[0-9])(?=.*[a-f])[0-9a-f]{16,}$"
+COUNTRY_CODE = r"^\+[0-9]{1,3} ?"
 FEMALE_TITLE = r"^(?:Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Г-жа)\b"
 
 # Given names by gender and script, and syllables that family names are put together from.
@@ -86,73 +87,111 @@ def entities(text: str) -> Column:
     return F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(ENTITY), F.lit(0))
 
 
-def surrogate(entity: str, key: str, draw: int = 0) -> Column:
-    """The entity's replacement under `key`: the same kind and form with other digits, letters or names."""
-    digest = F.sha2(F.concat_ws("|", F.lit(f"{key}|{draw}"), F.col(entity)), 512)
+def identities(entity: str) -> Column:
+    """What an entity refers to, as an array of (kind, value) that all its mentions share, however they are written.
+
+    The letter case of addresses, the separators and country codes of numbers and the words that secrets are
+    assigned to don't count. A person has one part for each given name and one for the family name, so that
+    'Frau Anna Kern' and 'Frau Kern' stay the same family. Values without letters or digits, such as masked
+    passwords, hide nothing and have no part.
+    """
+    whole = F.col(entity)
+    part = lambda kind, value: F.struct(kind.alias("kind"), value.alias("value"))
+    one = lambda kind, value: F.array(part(F.lit(kind), value))
+    is_a = lambda *kinds: whole.rlike("(?U)^(?:" + "|".join(PATTERNS[kind] for kind in kinds) + ")$")
+    names = F.slice(F.split(whole, " "), F.lit(2), F.size(F.split(whole, " ")))
+    gender = F.when(whole.rlike(FEMALE_TITLE), "female").otherwise("male")
+    persons = F.transform(names, lambda name, i: part(F.when(i == F.size(names) - 1, "family").otherwise(gender), name))
+    found = (
+        F.when(is_a("email"), one("email", F.lower(whole)))
+        .when(is_a("secret"), one("secret", F.regexp_extract(whole, SECRET_VALUE, 2)))
+        .when(is_a("address"), one("address", whole))
+        .when(is_a("card", "phone"), one("number", F.regexp_replace(F.regexp_replace(whole, COUNTRY_CODE, ""), "[^0-9]", "")))
+        .otherwise(persons)
+    )
+    return F.filter(found, lambda x: x["value"].rlike(r"[\p{L}\p{N}]"))
+
+
+def surrogate(kind: str, value: str, key: str, draw: int = 0) -> Column:
+    """The replacement of an identity under `key`: the same kind and form with other digits, letters or names."""
+    kind, value = F.col(kind), F.col(value)
+    digest = F.sha2(F.concat_ws("|", F.lit(f"{key}|{draw}"), kind, value), 512)
     longer = max(draw - DRAWS_OF_SAME_LENGTH + 1, 0)
     number = lambda place, size: F.pmod(F.xxhash64(digest, place), F.lit(size)).cast("int")
     pick = lambda alphabet, place: F.substring(F.lit(alphabet), number(place, len(alphabet)) + 1, F.lit(1))
+    hexadecimal = (kind == "secret") & value.rlike(HEXADECIMAL)
 
     def character(c: Column, i: Column) -> Column:
         # Marks go with the letters that they belonged to.
-        new = F.when(c.rlike(r"\p{M}"), "")
+        new = F.when(hexadecimal, pick("0123456789abcdef", i)).when(c.rlike(r"\p{M}"), "")
         for pattern, alphabet in ALPHABETS.items():
             new = new.when(c.rlike(pattern), pick(alphabet, i))
         return new.otherwise(c)
 
-    redrawn = lambda part: F.array_join(F.transform(F.split(F.concat(F.lit("0" * longer), part), ""), character), "")
-    hexadecimal = lambda part: F.array_join(F.transform(F.split(F.concat(F.lit("0" * longer), part), ""), lambda c, i: pick("0123456789abcdef", i)), "")
-    kept = lambda pattern: F.regexp_extract(entity, pattern, 1)
-    whole = F.col(entity)
+    # The mark of access keys and the last part of e-mail addresses stay.
+    before = F.when(kind == "secret", F.regexp_extract(value, "^(AKIA)", 1)).otherwise("")
+    after = F.when(kind == "email", F.regexp_extract(value, r"(\.[^.]*)$", 1)).otherwise("")
+    drawn = F.substring(value, F.length(before) + 1, F.length(value) - F.length(before) - F.length(after))
+    redrawn = F.concat(before, F.array_join(F.transform(F.split(F.concat(F.lit("0" * longer), drawn), ""), character), ""), after)
 
-    script = F.when(whole.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    gender = F.when(whole.rlike(FEMALE_TITLE), "female").otherwise("male")
-    given, family = F.lit(None), F.lit(None)
-    for (sex, letters), names in GIVEN_NAMES.items():
-        given = F.when((gender == sex) & (script == letters), F.element_at(F.array(*map(F.lit, names)), number(F.lit(-1), len(names)) + 1)).otherwise(given)
-    for letters, parts in SYLLABLES.items():
-        joined = F.concat(*(F.element_at(F.array(*map(F.lit, parts)), number(F.lit(place), len(parts)) + 1) for place in range(6 + longer)))
-        family = F.when(script == letters, F.initcap(joined)).otherwise(family)
-    words = F.size(F.split(whole, " "))
-    name = F.concat_ws(" ", F.get(F.split(whole, " "), F.lit(0)), F.when(words > 2, given), family)
-
-    secret = F.regexp_extract(entity, SECRET_VALUE, 2)
-    new_secret = (
-        F.when(secret.rlike(HEXADECIMAL), hexadecimal(secret))
-        .when(secret.startswith("AKIA"), F.concat(F.lit("AKIA"), redrawn(F.regexp_extract(secret, "(?s)^AKIA(.*)$", 1))))
-        .otherwise(redrawn(secret))
-    )
+    def syllables(letters: str, count: int) -> Column:
+        parts = F.array(*map(F.lit, SYLLABLES[letters]))
+        return F.concat(F.lit(""), *(F.get(parts, number(F.lit(place), len(SYLLABLES[letters]))) for place in range(count)))
+
+    script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    name = F.when(script == "latin", F.initcap(syllables("latin", 6 + longer))).otherwise(F.initcap(syllables("cyrillic", 6 + longer)))
+    for (gender, letters), names in GIVEN_NAMES.items():
+        # There are few given names, so that later draws add syllables at once.
+        given = F.concat(F.get(F.array(*map(F.lit, names)), number(F.lit(-1), len(names))), syllables(letters, draw))
+        name = F.when((kind == gender) & (script == letters), given).otherwise(name)
 
     octets = F.concat_ws(".", *((number(F.lit(place), 254) + 1).cast("string") for place in range(4 + longer)))
+    return F.when(kind == "address", octets).when(kind.isin("email", "secret", "number"), redrawn).otherwise(name)
+
+
+def written_like(entity: str, kind: str, surrogates: str) -> Column:
+    """The surrogates of an entity's parts in the form of this mention."""
+    whole, kind, new = F.col(entity), F.col(kind), F.get(surrogates, F.lit(0))
+    cased = F.zip_with(F.split(whole, ""), F.split(new, ""), lambda old, c: F.when(old.rlike(r"\p{Lu}"), F.upper(c)).otherwise(c))
+    code = F.regexp_extract(whole, f"({COUNTRY_CODE})", 1)
+    rest = F.substring(whole, F.length(code) + 1, F.length(whole))
+    digits_in = lambda part: F.length(F.regexp_replace(part, "[^0-9]", ""))
+    placed = F.transform(
+        F.split(rest, ""),
+        lambda c, i: F.when(c.rlike("[0-9]"), F.substring(new, digits_in(F.substring(rest, F.lit(1), i)) + 1, F.lit(1))).otherwise(c),
+    )
     return (
-        F.when(whole.rlike(f"(?U)^(?:{PATTERNS['secret']})$"), F.concat(kept(SECRET_VALUE), new_secret, F.regexp_extract(entity, SECRET_VALUE, 3)))
-        .when(whole.contains("@"), F.concat(redrawn(kept(r"^(.*)\.[^.]*$")), F.lit("."), kept(r"\.([^.]*)$")))
-        .when(whole.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"), octets)
-        .when(whole.rlike(r"^[0-9(+]"), redrawn(whole))
-        .otherwise(name)
+        F.when(kind == "email", F.array_join(cased, ""))
+        .when(kind == "secret", F.concat(F.regexp_extract(whole, SECRET_VALUE, 1), new, F.regexp_extract(whole, SECRET_VALUE, 3)))
+        .when(kind == "address", new)
+        .when(kind == "number", F.concat(code, F.array_join(placed, ""), F.substring(new, digits_in(rest) + 1, F.length(new))))
+        .otherwise(F.concat_ws(" ", F.get(F.split(whole, " "), F.lit(0)), surrogates))
     )
 
 
 def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
-    """(entity, surrogate) for each distinct `entity`, with no surrogate given twice.
+    """(entity, surrogate) for each distinct `entity` that has an identity, with no surrogate given to two identities.
 
-    Of entities that draw the same surrogate, the smallest keeps it and the others draw again with the
-    number of the draw added to the key, until none is left. Entities whose value has neither letters nor
-    digits, such as masked passwords, hide nothing and get no surrogate.
+    Of identities that draw the same surrogate, the smallest keeps it and the others draw again with the
+    number of the draw added to the key, until none is left.
     """
-    waiting = cut_lineage(found.select("entity").distinct().where(F.regexp_extract("entity", SECRET_VALUE, 2) != ""))
+    parts = cut_lineage(found.select("entity").distinct().select("entity", F.posexplode(identities("entity")).alias("place", "part")).select("entity", "place", "part.*"))
+    waiting = cut_lineage(parts.select("kind", "value").distinct())
     settled: DataFrame | None = None
     draw = 0
     while draw == 0 or not waiting.isEmpty():
-        drawn = cut_lineage(waiting.withColumn("surrogate", surrogate("entity", key, draw)))
-        free = drawn.where("surrogate <> entity")
+        drawn = cut_lineage(waiting.withColumn("surrogate", surrogate("kind", "value", key, draw)))
+        free = drawn.where("surrogate <> value")
         if settled is not None:
-            free = free.join(settled.select("surrogate"), "surrogate", "left_anti")
-        winners = cut_lineage(free.groupBy("surrogate").agg(F.min("entity").alias("entity")).select("entity", "surrogate"))
+            free = free.join(settled.select("kind", "surrogate"), ["kind", "surrogate"], "left_anti")
+        winners = cut_lineage(free.groupBy("kind", "surrogate").agg(F.min("value").alias("value")).select("kind", "value", "surrogate"))
         settled = winners if settled is None else settled.unionByName(winners)
-        waiting = cut_lineage(waiting.join(winners, "entity", "left_anti"))
+        waiting = cut_lineage(waiting.join(winners, ["kind", "value"], "left_anti"))
         draw += 1
-    return settled
+    whole = parts.join(settled, ["kind", "value"]).groupBy("entity").agg(
+        F.min("kind").alias("kind"), F.sort_array(F.collect_list(F.struct("place", "surrogate")))["surrogate"].alias("surrogates")
+    )
+    return whole.select("entity", written_like("entity", "kind", "surrogates").alias("surrogate"))
 
 
 def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
