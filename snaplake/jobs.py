@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from snaplake.functions.casts import lenient_int
 from snaplake.functions.dates import lenient_date
 from snaplake.operators import lines as lines_ops
-from snaplake.operators import project, reshape, serialize
+from snaplake.operators import project, reshape, serialize, typed
 from snaplake.plans import approx, graph, ingest, landing
 from snaplake.plans import controllers as ctl
 from snaplake.plans import history as hist
@@ -686,7 +686,10 @@ def write_parquet(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def flatten_event_props(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = read_table(spark, tables_dir, "events").select("event_id", F.col("props").alias("value"))
+    """The properties of every event as columns; text that is not exactly one JSON object gives nulls."""
+    props = F.trim("props", F.lit(" \t\r\n"))
+    events = typed.parse_json_once(read_table(spark, tables_dir, "events").select("event_id", props.alias("value")))
+    events = events.select("event_id", F.when(typed.is_single_json_object(), F.col("value")).alias("value"))
     schema = ingest.infer_json_schema(events)
     parsed = events.select("event_id", F.from_json("value", schema).alias("props"))
     return reshape.flatten_structs(parsed)

@@ -47,27 +47,21 @@ _ACCEPTED_TYPES = {
 def parse_json_once(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Parse `value` into a VARIANT column `_parsed`, exactly once per row.
 
-    The text is wrapped as `[<text>,0]` so that trailing text after the object becomes a parse
-    error. The parse sits inside a one-row generator, which the optimizer neither collapses into
-    later projections nor pushes filters through, so the many checks that read `_parsed` never
-    repeat the parse.
+    The text is wrapped as `[<text>,<hash of the text>]`, so that trailing text after the object
+    becomes a parse error. Text that closes the list itself, such as `{...},0] more`, would have to
+    hold its own hash to pass for a single object. The parse sits inside a one-row generator, which
+    the optimizer neither collapses into later projections nor pushes filters through, so the many
+    checks that read `_parsed` never repeat the parse.
     """
     text = F.col(value_col)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    # Text such as `{...},0] more` closes the list itself; it can't close an object the same way.
-    inside = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit(',"b":0}')))
-    wrapped = F.when(~text.rlike(r",\s*0\s*\]") | inside.isNotNull(), wrapped)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
     return df.select("*", F.inline_outer(F.array(F.struct(wrapped.alias(_PARSED)))))
 
 
 def _is_single_object(value_col: str) -> Column:
     p = F.col(_PARSED)
-    return (
-        p.isNotNull()
-        & F.col(value_col).startswith("{")
-        & (F.try_variant_get(p, "$[1]", "int") == 0)
-        & F.try_variant_get(p, "$[2]", "variant").isNull()
-    )
+    closed = F.try_variant_get(p, "$[1]", "bigint") == F.xxhash64(value_col)
+    return p.isNotNull() & F.col(value_col).startswith("{") & F.coalesce(closed, F.lit(False))
 
 
 def _checked_leaves() -> list[tuple[str, str]]:

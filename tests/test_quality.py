@@ -101,7 +101,7 @@ def test_landing_time_reports_ignore_the_session_time_zone(spark, folder, tmp_pa
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     try:
         streams.reject_counts_stream(streams.line_stream(spark, str(landing)), str(tmp_path / "out"), str(tmp_path / "ck"))
-        start = spark.read.parquet(str(tmp_path / "out" / "current")).first().window_start
+        start = streams.read_newest_result(spark, str(tmp_path / "out")).first().window_start
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert (start.hour, start.minute) == (6, 0)

@@ -70,3 +70,15 @@ def test_order_fields_follows_layout(spark):
     out = order_fields(schema, {"data": ["name", "kind"]})
     assert [f.name for f in out["data"].dataType.fields] == ["name", "kind", "z"]
     assert [f.name for f in out.fields] == ["a", "data"]
+
+
+def test_event_properties_of_unparsable_text_are_null(spark, tmp_path):
+    from snaplake import jobs
+
+    # Made-up property texts: only the first two are exactly one JSON object.
+    texts = ['{"k":5}', ' {"k":8,"u":{"w":"x"}}\n', '{"k":6} trailing', "{'k':7}", '{"k":9},0] more', "[1]", "", None]
+    rows = [(i, text) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, "event_id bigint, props string").write.parquet(str(tmp_path / "events.parquet"))
+    got = jobs.flatten_event_props(spark, str(tmp_path))
+    assert got.columns == ["event_id", "k", "w"]
+    assert sorted(map(tuple, got.collect())) == [(0, 5, None), (1, 8, "x"), *[(i, None, None) for i in range(2, 8)]]

@@ -56,15 +56,15 @@ def test_parquet_replaces_only_written_partitions(spark, tmp_path):
     assert not glob.glob(os.path.join(target, "**", "year=*"), recursive=True)
 
 
-def test_long_table_birth_year_width_is_a_parameter(spark, tmp_path):
+def test_long_table_birth_year_width_is_a_parameter(spark):
     from conftest import lines_frame
     from fixtures_data import VALID
     from snaplake.plans.ingest import long_from_lines
 
     lines = lines_frame(spark, VALID)
     keep = ["line_no"]
-    narrow, _ = long_from_lines(spark, lines, str(tmp_path / "a"), keep)
-    wide, _ = long_from_lines(spark, lines, str(tmp_path / "b"), keep, {"month": "tinyint", "year": "smallint"})
+    narrow, _ = long_from_lines(spark, lines, keep)
+    wide, _ = long_from_lines(spark, lines, keep, {"month": "tinyint", "year": "smallint"})
     assert {r.year for r in narrow.where("line_no = 1").collect()} == {None}
     assert {r.year for r in wide.where("line_no = 1").collect()} == {1975}
     assert narrow.count() == wide.count() == 12
