@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.llm import chat, contamination, exact_dedup, language, near_dedup, pitman_yor, surrogates, tokens, toxicity
+from snaplake.llm import chat, contamination, exact_dedup, language, manifest, near_dedup, pitman_yor, surrogates, tokens, toxicity
 from snaplake.sources.tables import read_table
 
 
@@ -80,3 +80,24 @@ def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score"
     )
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Merkle manifest of all documents, and whether each one still proves to be part of it.
+
+    The proofs are tried on altered copies: every second document has lost its line breaks, so those that
+    had any must fail.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    leaves = docs.select("doc_id", "source", manifest.record_digest(*values).alias("leaf"), F.when(
+        altered & F.contains("text", F.lit("\n")), manifest.record_digest(*values[:-1], F.replace("text", F.lit("\n"), F.lit("")))
+    ).alias("altered_leaf"))
+    proven = manifest.attach_witnesses(leaves, group="source", order="doc_id").withColumn(
+        "folded_root", manifest.fold_witness(F.coalesce("altered_leaf", "leaf"), F.col("witness"))
+    )
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", manifest.witness_digest(F.col("witness")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
