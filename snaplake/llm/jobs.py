@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.llm import chat, contamination, exact_dedup, language, manifest, near_dedup, pitman_yor, surrogates, tokens, toxicity
+from snaplake.llm import (
+    chat,
+    contamination,
+    exact_dedup,
+    language,
+    manifest,
+    near_dedup,
+    pitman_yor,
+    quality_rules,
+    surrogates,
+    tokens,
+    toxicity,
+)
 from snaplake.sources.tables import read_table
 
 
@@ -101,3 +113,12 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", manifest.witness_digest(F.col("witness")).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, learnt from the labelled documents of four folds in five."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text").withColumn("held_out", held_out(5, 0))
+    model = quality_rules.train_quality_model(docs.where("not held_out"), read_table(spark, tables_dir, "labels"))
+    return quality_rules.score_quality(docs, model).select(
+        "doc_id", "held_out", "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted")
+    )
