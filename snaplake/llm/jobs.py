@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.llm import (
@@ -16,7 +16,9 @@ from snaplake.llm import (
     near_dedup,
     pitman_yor,
     quality_rules,
+    spelling,
     surrogates,
+    token_counts,
     tokens,
     toxicity,
 )
@@ -95,26 +97,35 @@ def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The Merkle manifest of all documents, and whether each one still proves to be part of it.
-
-    The proofs are tried on altered copies: every second document has lost its line breaks, so those that
-    had any must fail.
-    """
+    """The Merkle manifest of all documents: each one's leaf and witness, the root of its source and that of all."""
     docs = read_table(spark, tables_dir, "documents")
-    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
-    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
-    leaves = docs.select("doc_id", "source", manifest.record_digest(*values).alias("leaf"), F.when(
-        altered & F.contains("text", F.lit("\n")), manifest.record_digest(*values[:-1], F.replace("text", F.lit("\n"), F.lit("")))
-    ).alias("altered_leaf"))
-    proven = manifest.attach_witnesses(leaves, group="source", order="doc_id").withColumn(
-        "folded_root", manifest.fold_witness(F.coalesce("altered_leaf", "leaf"), F.col("witness"))
-    )
-    return proven.select(
-        "doc_id", "leaf", "subroot", "root", manifest.witness_digest(F.col("witness")).alias("proof_sha256"),
-        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    leaves = docs.select("doc_id", "source", document_leaf().alias("leaf"))
+    return manifest.attach_witnesses(leaves, group="source", order="doc_id")
+
+
+def document_leaf(text: Column | None = None) -> Column:
+    """The digest that stands for a document in the manifest, with its own text or the one given."""
+    return manifest.record_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], F.col("text") if text is None else text)
+
+
+def token_counts_after_edits(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Every document's token count before and after its stored edits, and the characters encoded for them."""
+    ranks = token_counts.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    change = F.struct("edit_id", "start", "length", "replacement")
+    edits = read_table(spark, tables_dir, "document_edits").groupBy("doc_id").agg(F.sort_array(F.collect_list(change)).alias("edits"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text").join(edits, "doc_id", "left")
+    counted = token_counts.count_tokens(docs, ranks).withColumn("n_tokens_before", token_counts.n_tokens())
+    edited = token_counts.apply_edits(counted, ranks)
+    return edited.select(
+        "doc_id", "n_tokens_before", token_counts.n_tokens().alias("n_tokens"), F.length("text").alias("n_chars"), "encoded_chars"
     )
 
 
+def word_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every frequent word of the documents with the far more frequent spelling that it is probably meant to be."""
+    return spelling.spelling_variants(spelling.count_words(read_table(spark, tables_dir, "documents")))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of every document, learnt from the labelled documents of four folds in five."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text").withColumn("held_out", held_out(5, 0))

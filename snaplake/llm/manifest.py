@@ -73,6 +73,16 @@ def attach_witnesses(leaves: DataFrame, group: str, order: str, leaf: str = "lea
     )
 
 
+def verify_rows(proven: DataFrame, presented: str) -> DataFrame:
+    """`proven` rows with what their witnesses say about the `presented` leaves, those of copies to be checked.
+
+    Adds proof_sha256, the digest of the witness; folded_root, where the presented leaf leads to; and verified,
+    whether that is the root.
+    """
+    checked = proven.withColumns({"proof_sha256": witness_digest(F.col("witness")), "folded_root": fold_witness(F.col(presented), F.col("witness"))})
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def _numbered(rows: DataFrame) -> DataFrame:
     """`rows` with each one's `place` in its tree, from 0, and the tree's `total` of rows.
 

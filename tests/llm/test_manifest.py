@@ -2,7 +2,6 @@
 
 import hashlib
 import random
-import zlib
 from collections import defaultdict
 
 import pytest
@@ -46,13 +45,7 @@ def expected(rows):
     for name, (subroot, lower), above in zip(names, subtrees, upper):
         for row, below in zip(groups[name], lower):
             steps = below + above
-            text = row[4]
-            if row[0] is not None and text is not None and zlib.crc32(str(row[0]).encode()) % 2 == 0:
-                text = text.replace("\n", "")
-            node = leaf_of((*row[:4], text))
-            for before, after in steps:
-                node = digest(before + node + after)
-            out.append((row[0], leaf_of(row), subroot, root, digest("".join(b + a for b, a in steps)), node, node == root))
+            out.append((row[0], leaf_of(row), subroot, root, digest("".join(b + a for b, a in steps))))
     return out
 
 
@@ -65,14 +58,6 @@ def made_up_rows(count):
     return rows
 
 
-def test_manifest_equals_hashing_in_memory(spark, tmp_path):
-    rows = made_up_rows(400)
-    spark.createDataFrame(rows, DOCS).write.parquet(str(tmp_path / "documents.parquet"))
-    got = [tuple(r) for r in jobs.dataset_manifest(spark, str(tmp_path)).collect()]
-    assert sorted(got, key=str) == sorted(expected(rows), key=str)
-    assert len({r[-1] for r in got}) == 2
-
-
 @pytest.mark.parametrize("block", [3, 9])
 def test_trees_of_many_blocks_equal_those_of_one(spark, block):
     rows = [(*row, leaf_of(row)) for row in made_up_rows(300)]
@@ -80,7 +65,17 @@ def test_trees_of_many_blocks_equal_those_of_one(spark, block):
     proven = manifest.attach_witnesses(docs, "source", "doc_id", block=block)
     assert proven.columns == [*DOCS.replace(",", "").split()[::2], "leaf", "tree", "subroot", "root", "witness"]
     got = proven.select("doc_id", "leaf", "subroot", "root", manifest.witness_digest(F.col("witness"))).collect()
-    assert sorted(map(tuple, got), key=str) == sorted((row[:5] for row in expected([row[:5] for row in rows])), key=str)
+    assert sorted(map(tuple, got), key=str) == sorted(expected([row[:5] for row in rows]), key=str)
+
+
+def test_every_document_is_proven_and_altered_ones_are_not(spark, tmp_path):
+    rows = made_up_rows(400)
+    spark.createDataFrame(rows, DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    proven = jobs.dataset_manifest(spark, str(tmp_path))
+    altered = F.when(F.col("doc_id") % 2 == 0, F.lit(digest("other"))).otherwise(F.col("leaf"))
+    got = manifest.verify_rows(proven.withColumn("presented", altered), "presented").collect()
+    assert sorted(((r.doc_id, r.leaf, r.subroot, r.root, r.proof_sha256) for r in got), key=str) == sorted(expected(rows), key=str)
+    assert all(r.verified == (r.doc_id is None or r.doc_id % 2 == 1) for r in got)
 
 
 def test_manifest_of_nothing_is_empty(spark, tmp_path):
