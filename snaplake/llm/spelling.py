@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.session import cut_lineage
+from snaplake.session import cut_lineage, work_dir
 
 LETTERS = "A-Za-zÀ-ÿ"
 # Words counted inside a task before they are passed on, about 20 MB.
@@ -69,20 +69,27 @@ def near_words(words: DataFrame) -> DataFrame:
     while start < (longest or 0):
         end = start + 1 if start < LETTER_LEVELS else 2 * start
         open_words = words.where(F.length("word") > start)
-        edges = cut_lineage(_edges(open_words, start, end))
+        edges = _stored(_edges(open_words, start, end))
         edges = F.broadcast(edges) if edges.count() <= BROADCAST_EDGES else edges
         unedited = open_words.select("word", F.lit(start).alias("position"), F.substring("word", 1, start).alias("node"))
-        reached = _spend_edit(unedited, edges)
+        reached = _spend_edit(unedited, edges, end - start)
         edited = reached if edited is None else reached.unionByName(_follow(edited, edges, end - start))
         if end >= shortest:
             # Words can end from here on, so this level is read twice: by the next one and for its neighbours.
-            edited = cut_lineage(edited)
+            edited = _stored(edited)
             found = found.unionByName(edited.where(F.col("is_word") & (F.col("position") == F.length("word"))).select("word", F.col("node").alias("near")))
         start = end
-    found = cut_lineage(found)
+    found = _stored(found)
     return found.unionByName(found.select(F.col("near").alias("word"), F.col("word").alias("near")))
 
 
+def _stored(states: DataFrame) -> DataFrame:
+    """A table of the walk, written to the shared folder: it is read in few parts, however many tasks wrote it."""
+    path = work_dir(states.sparkSession, "spelling")
+    states.write.parquet(path)
+    return states.sparkSession.read.parquet(path)
+
+
 def _edges(words: DataFrame, start: int, end: int) -> DataFrame:
     """(node, label, is_word): the edges from beginnings of `start` letters to those of `end`, or to the end of shorter words."""
     return words.groupBy(F.substring("word", 1, start).alias("node"), F.substring("word", start + 1, end - start).alias("label")).agg(
@@ -90,11 +97,17 @@ def _edges(words: DataFrame, start: int, end: int) -> DataFrame:
     )
 
 
-def _spend_edit(unedited: DataFrame, edges: DataFrame) -> DataFrame:
+def _spend_edit(unedited: DataFrame, edges: DataFrame, longest_label: int) -> DataFrame:
     """States that leave their own path: a letter of the word is replaced by another one, or left out."""
     size = F.length("label")
     ahead = lambda letters: F.substring(F.col("word"), F.col("position") + 1, letters)
-    one_apart = lambda letters: (F.length(ahead(letters)) == letters) & (F.levenshtein(ahead(letters), F.col("label"), 1) == 1)
+
+    def one_apart(letters: Column) -> Column:
+        if longest_label == 1:
+            # A single letter is one edit away from any other letter, and from two letters of which it is one.
+            return (letters == 1) | F.contains(ahead(letters), F.col("label"))
+        return (F.length(ahead(letters)) == letters) & (F.levenshtein(ahead(letters), F.col("label"), 1) == 1)
+
     # On the word's own path a letter is left out further on, unless the other word ends here.
     ends = F.col("position") + size + 1 == F.length("word")
     replaced = F.when((ahead(size) < F.col("label")) & one_apart(size), F.col("position") + size)
