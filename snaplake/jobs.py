@@ -19,7 +19,7 @@ from snaplake.operators import project, reshape, serialize, typed
 from snaplake.plans import approx, graph, ingest, landing
 from snaplake.plans import controllers as ctl
 from snaplake.plans import history as hist
-from snaplake.plans import persons
+from snaplake.plans import ownership, persons
 from snaplake.plans import quality as qa
 from snaplake.plans.records import (
     ACTIVITY,
@@ -142,6 +142,23 @@ def match_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return persons.match_persons(_latest(spark, tables_dir, "company_number", *PERSON))
 
 
+def controllers_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who controlled each company on the first day of every quarter, by the latest snapshot."""
+    # The records are read for the rows and for their counts.
+    return ctl.controllers_in_force(cut_lineage(_latest(spark, tables_dir, "company_number", "notified_on", *ACTIVITY)))
+
+
+def match_corporate_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register companies behind corporate controllers without a usable registration number, by name."""
+    return ownership.match_corporate_names(_latest(spark, tables_dir, "company_number", "registration_number", "name", *ACTIVITY))
+
+
+def effective_control_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who owns more than a quarter of each company through all chains of companies, between two bounds."""
+    columns = ["company_number", "registration_number", "natures_of_control", "ceased", "ceased_on", *PERSON]
+    return ownership.effective_shares(ownership.share_holdings(cut_lineage(_latest(spark, tables_dir, *columns))))
+
+
 def controller_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per controller link: first and last line snapshot, snapshots listing it, longest unbroken run."""
     lines = _lines(spark, tables_dir)
