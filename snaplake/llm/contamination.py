@@ -38,7 +38,7 @@ def word_list(text: str) -> Column:
 
 
 def shingles(words: str, size: int, form) -> Column:
-    """`form` of each run of `size` words; fewer words are one run, and no words none."""
+    """`form` of each run of `size` words; fewer words are one run, and no words none (null)."""
     starts = F.when(F.size(words) > 0, F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1))))
     return F.transform(starts, lambda start: form(F.slice(F.col(words), start, size)))
 
@@ -55,13 +55,16 @@ def contained_items(
 ) -> DataFrame:
     """(doc_id, item_id, item_shingles, shared_shingles): items of which a document holds `percent` or more.
 
-    Case and punctuation don't count. An item shorter than a shingle is one shingle and is found only in a
-    document of exactly those words. Null and empty texts hold nothing and are held by nothing. Repeated
+    Case and punctuation don't count. An item shorter than a shingle is one shingle and is looked for among the
+    documents' runs of as many words, so a common phrase is found very often. Null and empty texts hold nothing and are held by nothing. Repeated
     rows of either table count once. Item tables are broadcast when they are counted to be small, and
     joined by shuffle otherwise.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), word_list(text).alias("words"))
     item_words = items.select(F.col(item_id).alias("item_id"), word_list(item_text).alias("words"))
+    sizes_used = [shingle_words]
+    sizes_used += [r.n for r in item_words.select(F.size("words").alias("n")).where(F.col("n").between(1, shingle_words - 1)).distinct().collect()]
+    runs = lambda form: F.explode(F.concat(*[shingles("words", size, form) for size in sizes_used]))
     item_shingles = cut_lineage(
         item_words.select("item_id", F.explode(shingles("words", shingle_words, lambda run: F.concat_ws(" ", run))).alias("shingle")).distinct()
     )
@@ -78,7 +81,7 @@ def contained_items(
     smallest = hashed.groupBy("item_id").agg(F.sort_array(F.collect_list("hash")).alias("hashes")).join(sizes, "item_id")
     sketches = smallest.select("item_id", "hits", F.explode(F.slice("hashes", F.lit(1), F.col("values"))).alias("hash"))
 
-    probes = texts.select("doc_id", F.explode(shingles("words", shingle_words, F.xxhash64)).alias("hash"))
+    probes = texts.select("doc_id", runs(F.xxhash64).alias("hash"))
     candidates = (
         probes.join(bounded_broadcast(sketches), "hash")
         .groupBy("doc_id", "item_id", "hits", "hash")
@@ -91,7 +94,7 @@ def contained_items(
     candidates = cut_lineage(candidates)
 
     suspects = texts.join(bounded_broadcast(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
-    held = suspects.select("doc_id", F.explode(shingles("words", shingle_words, lambda run: F.concat_ws(" ", run))).alias("shingle"))
+    held = suspects.select("doc_id", runs(lambda run: F.concat_ws(" ", run)).alias("shingle"))
     return (
         held.join(bounded_broadcast(item_shingles), "shingle")
         .distinct()

@@ -65,7 +65,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text").withColumn("held_out", held_out(5, 0))
     labels = read_table(spark, tables_dir, "labels").where(~held_out(5, 0) & F.col("toxic").isNotNull())
     share = labels.agg(F.avg("toxic")).first()[0]
-    model = toxicity.train_toxicity_model(docs.where("not held_out"), labels.where("toxic = 1"), share)
+    model = toxicity.train_toxicity_model(docs.where("not held_out"), labels.where("toxic = 1"), share or 0.0)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", "held_out", "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
     )

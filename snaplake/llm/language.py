@@ -13,10 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.llm.words import text_blocks
+from snaplake.session import cut_lineage
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -85,17 +86,16 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit the network on labelled texts.
 
-    About `texts_per_language` texts of each language are used, chosen by a hash of their content, with up
-    to `windows_per_text` windows spread over each whole text. Rows without text or language teach nothing.
-    Raises ValueError when no row is left.
+    At most `texts_per_language` different texts of each language are used, chosen by a hash of their content,
+    with up to `windows_per_text` windows spread over each whole text. Rows without text or language teach
+    nothing. When no row is left, the model knows no language and finds every text undetermined.
     """
-    rows = examples.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not counts:
-        raise ValueError("no labelled text to learn languages from")
-    languages = sorted(counts)
-    chance = F.create_map(*[F.lit(x) for name in languages for x in (name, min(1.0, texts_per_language / counts[name]))])
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < chance[F.col("lang")] * (1 << 30)
+    rows = examples.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("content"))
+    rows = rows.where("text is not null and lang is not null")
+    # Copies of a text are one example. Each task passes on only its first hashes of a language.
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("content")) <= texts_per_language
+    chosen = cut_lineage(rows.select("lang", "content").distinct().withColumn("first", first).where("first").drop("first"))
+    languages = sorted(r.lang for r in chosen.select("lang").distinct().collect())
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,7 +110,8 @@ def train_language_model(
                     ["window", "lang"],
                 )
 
-    sample = rows.where(drawn).mapInArrow(windows, "window binary, lang string").toArrow().to_pandas()
+    texts = rows.join(chosen, ["lang", "content"], "left_semi").dropDuplicates(["lang", "content"]).select("text", "lang")
+    sample = texts.mapInArrow(windows, "window binary, lang string").toArrow().to_pandas()
     return fit(sample, languages, epochs)
 
 
@@ -170,8 +171,10 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text",
     """`docs` with the language of each whole text and its probability; they replace columns of those names.
 
     The probability is the mean over all of a text's windows, by length. A text that is null or has no
-    letter is 'und' with a score of 0.
+    letter is 'und' with a score of 0, and so is every text for a model without languages.
     """
+    if not model.languages:
+        return docs.withColumns({lang: F.lit(UNDETERMINED), score: F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang: string, score: double>")

@@ -58,8 +58,8 @@ def train_toxicity_model(
 
     `confirmed` holds the ids of texts known to be toxic, and `toxic_share` is their expected share among
     all texts. At most `positives` of the confirmed and `unlabelled` of all `docs` are learnt from, chosen
-    by a hash of the id; these bounds keep the sample small enough for one machine. Raises ValueError when
-    either set is empty.
+    by a hash of the id; these bounds keep the sample small enough for one machine. When either set is empty,
+    there is nothing to tell apart, and the model gives every text the expected share.
     """
     ids = docs.select(F.col(doc_id).alias("doc_id"))
     order = F.xxhash64("doc_id", F.lit("sample"))
@@ -72,7 +72,8 @@ def train_toxicity_model(
     sample = sample.sort_values(["toxic", "doc_id"])
     toxic = sample["toxic"].to_numpy(bool)
     if toxic.all() or not toxic.any():
-        raise ValueError("both confirmed toxic and unlabelled texts are needed")
+        share = min(max(toxic_share, 1e-6), 1 - 1e-6)
+        return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))))
     return fit(list(sample["features"]), toxic, toxic_share)
 
 
