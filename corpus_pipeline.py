@@ -1,12 +1,14 @@
 """The corpus pipeline: from raw documents to token ids, in five stages.
 
 Each stage takes the documents that the one before it kept, stored as Parquet, and decides on all of them.
-All stages but the last return the columns of `documents`.
+All stages but the last return the columns of `documents`. Stages decide on rows, not on ids: of a row stored
+twice one stays, and different texts under one id are judged apart.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,28 +18,50 @@ from snaplake.session import work_dir
 from snaplake.sources.tables import read_table
 
 
+# A text whose most probable language is less probable than this is in none of the languages learnt.
+LEAST_PROBABILITY = 0.35
+
+
+def without(docs: DataFrame, found: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """`docs` without the rows that `found` names, given them with a row number and that column's name.
+
+    Rows are numbered by their place in the stored table, so a second reading, or one after a lost executor,
+    gives the same numbers.
+    """
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    return numbered.join(found(numbered, row), row, "left_anti").select(docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: those without text or without any letter."""
+    """Drop documents in which no language is recognised: texts without letters and those that the network is unsure of.
+
+    Without any labelled document there is no language to recognise, and only texts without letters go.
+    """
     model = language.train_language_model(docs)
-    return language.predict_language(docs, model, lang="_lang", score="_score").where(F.col("_lang") != language.UNDETERMINED).select(docs.columns)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = language.predict_language(docs, model, lang="_lang", score="_score")
+    return known.where((F.col("_lang") != language.UNDETERMINED) & (F.col("_score") >= LEAST_PROBABILITY)).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of documents with equal texts, keep the one with the smallest id."""
-    dropped = exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Of documents with equal texts, keep the one stored first."""
+    return without(docs, lambda rows, row: exact_dedup.exact_duplicates(rows, row).where("not kept").select(F.col("doc_id").alias(row)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    dropped = near_dedup.near_duplicates(docs).where("not kept and n_shingles > 0").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    copies = "not kept and n_shingles > 0"
+    return without(docs, lambda rows, row: near_dedup.near_duplicates(rows, row).where(copies).select(F.col("doc_id").alias(row)))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = contamination.contained_items(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a benchmark item. Items of fewer than five words are common phrases and don't count."""
+    items = read_table(spark, tables_dir, "benchmark").where(F.size(contamination.word_list("text")) >= 5)
+    return without(docs, lambda rows, row: contamination.contained_items(rows, items, row).select(F.col("doc_id").alias(row)).distinct())
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
