@@ -41,7 +41,7 @@ from snaplake.registry import (
     UNICODE_WHITESPACE,
 )
 from snaplake.session import cut_lineage, work_dir
-from snaplake.sinks import files
+from snaplake.sinks import clustered, files
 from snaplake.streaming import lines as streams
 from snaplake.sources import parts
 from snaplake.sources.tables import read_table, table_path
@@ -515,6 +515,14 @@ def approx_distinct_companies(spark: SparkSession, tables_dir: str) -> DataFrame
     return approx.approx_distinct_companies(_classified(spark, tables_dir))
 
 
+def snapshot_set_sketches(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Estimated controllers that one snapshot lists and another doesn't, from one stored summary per snapshot."""
+    target = out_dir or work_dir(spark, "link_sketches")
+    sources = read_table(spark, tables_dir, "psc_current"), _nested(spark, tables_dir), _accepted(spark, tables_dir)
+    approx.link_sketches(hist.observations(*sources)).write.parquet(target)
+    return approx.links_missing_elsewhere(spark.read.parquet(target))
+
+
 # --- control graph -----------------------------------------------------------------------------
 
 
@@ -663,6 +671,19 @@ def ingest_long_from_lines(spark: SparkSession, tables_dir: str, out_dir: str |
     return ingest.ingest_long_from_lines(spark, _lines(spark, tables_dir), target)
 
 
+def write_clustered(spark: SparkSession, tables_dir: str, out_dir: str | None = None, rows_per_file: int = 1_000_000) -> DataFrame:
+    """The flat table of every snapshot, stored once for lookups by company number and by notification date.
+
+    Each run writes a new version to a folder of its own below `out_dir`: the table, and what a lookup of each
+    kind reads of it.
+    """
+    version = f"{out_dir or work_dir(spark, 'clustered')}/{uuid.uuid4().hex}"
+    keys = ("company_number", "notified_on")
+    stored = clustered.write_clustered(ingest_wide_from_lines(spark, tables_dir), f"{version}/flat", keys, rows_per_file)
+    clustered.lookup_costs(stored, keys).write.parquet(f"{version}/lookups")
+    return stored
+
+
 def drop_blank_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines_ops.drop_blank_lines(_lines(spark, tables_dir))
 

@@ -83,3 +83,29 @@ def approx_distinct_companies(classified: DataFrame) -> DataFrame:
         .groupBy("snapshot_date")
         .agg(F.approx_count_distinct(normalize_company_number("company_number"), DISTINCT_RSD).alias("companies"))
     )
+
+
+# A sketch keeps at most 2^18 hashes (2 MB), which puts the standard error at 0.2%.
+SKETCH_SIZE = 18
+
+
+def link_sketches(observations: DataFrame) -> DataFrame:
+    """(snapshot_date, sketch): one summary of each snapshot's distinct links, of bounded size.
+
+    Repeats and row order don't matter, and a new snapshot only adds its own row.
+    """
+    return observations.groupBy("snapshot_date").agg(F.theta_sketch_agg("link", SKETCH_SIZE).alias("sketch"))
+
+
+def links_missing_elsewhere(sketches: DataFrame) -> DataFrame:
+    """(listed_on, missing_on, links): per ordered pair of dates, the estimated links on the first but not on the second.
+
+    Answers come from the stored sketches alone. Every sketch is sent to each other date, of which there is one
+    a snapshot.
+    """
+    dates = [r.snapshot_date for r in sketches.select("snapshot_date").collect()]
+    to_others = F.explode(F.filter(F.array(*map(F.lit, dates)).cast("array<date>"), lambda day: day != F.col("snapshot_date")))
+    listed = sketches.select(F.col("snapshot_date").alias("listed_on"), F.col("sketch").alias("listed"), to_others.alias("missing_on"))
+    others = sketches.select(F.col("snapshot_date").alias("missing_on"), F.col("sketch").alias("other"))
+    links = F.theta_sketch_estimate(F.theta_difference("listed", "other"))
+    return listed.join(others, "missing_on").select("listed_on", "missing_on", links.alias("links"))
