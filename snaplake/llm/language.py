@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.llm.words import text_blocks
-from snaplake.session import cut_lineage
+from snaplake.session import bounded_broadcast, cut_lineage
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -110,7 +110,7 @@ def train_language_model(
                     ["window", "lang"],
                 )
 
-    texts = rows.join(chosen, ["lang", "content"], "left_semi").dropDuplicates(["lang", "content"]).select("text", "lang")
+    texts = rows.join(bounded_broadcast(chosen), ["lang", "content"], "left_semi").dropDuplicates(["lang", "content"]).select("text", "lang")
     sample = texts.mapInArrow(windows, "window binary, lang string").toArrow().to_pandas()
     return fit(sample, languages, epochs)
 
