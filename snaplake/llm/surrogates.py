@@ -1,8 +1,12 @@
 """Personal data replaced by surrogates that keep its kind, form and identity.
 
 Every person, address, number or secret gets one surrogate wherever and however it is written, so that
-mentions still refer to each other, and no two share one. Surrogates follow from a secret key: without it they can't be traced back,
-and with it a later run gives the same ones.
+mentions still refer to each other, and no two share one. Surrogates follow from a secret key: without it they
+can't be traced back, and with it a later run gives the same ones. Only where two identities draw the same surrogate,
+of some millions at least, can new data change the one that a value had.
+
+All patterns take time in proportion to a text's length: runs of characters are matched from their beginning alone, and
+repeated groups never give back what they took.
 """
 
 from __future__ import annotations
@@ -18,22 +22,27 @@ QUOTED = r"""["']?\h*(?:=>|[:=]{1,2})\h*(?:"[^"\r\n]+"|'[^'\r\n]+')"""
 PASSWORD = r"(?i:password|passwd|passphrase|pwd)"
 TOKEN = r"(?i:token|secret|credential|(?:api|access|private|secret|auth)[_-]?key)"
 TOKEN_VALUE = r"[\w.+/=~*-]+"
+HEX_GROUP = "[0-9A-Fa-f]{1,4}"
 
 # What counts as an entity, by kind. A titled name is a form of address and one to three capitalised words.
 PATTERNS = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    "email": r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)++",
     "secret": rf"\bAKIA[0-9A-Z]{{16}}\b|(?:{PASSWORD}|{TOKEN}){QUOTED}|{PASSWORD}[\"']?\h*(?:=>|[:=]{{1,2}})\h*\S+"
-    rf"|{TOKEN}[\"']?\h*(?:(?:=>|:?={{1,2}})\h*|:\h*(?=[^\s0-9]*[0-9])){TOKEN_VALUE}",
+    rf"|{TOKEN}[\"']?\h*(?:(?:=>|:?={{1,2}})\h*|:\h*(?=[^\s:0-9]*+[0-9])){TOKEN_VALUE}",
     "address": r"\b(?:[0-9]{1,3}\.){3}[0-9]{1,3}\b",
+    "long address": rf"(?<![\w:])(?=[A-Fa-f:]*+[0-9])(?:(?:{HEX_GROUP}:){{7}}{HEX_GROUP}|(?:{HEX_GROUP}:){{1,6}}(?::{HEX_GROUP}){{1,6}})(?![\w:])",
+    "account": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"\b[0-9]{4}(?:[ -]?[0-9]{4}){3}\b",
-    "phone": r"(?:\+[0-9]{1,3} ?)?\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}\b|\b[0-9]{3}-[0-9]{3}-[0-9]{4}\b",
-    "name": r"\b(?:Mr|Mrs|Ms|Miss|Herr|Frau|Señora?|Sr|Sra|Madame|Monsieur|Г-н|Г-жа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+){0,2}",
+    "phone": r"(?<!\w)\+[1-9](?:[ .()-]{0,2}[0-9]){7,14}+(?![0-9])|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}\b|\b[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}\b",
+    "insurance number": r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b",
+    "name": r"\b(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Señora?|Sr|Sra|Madame|Monsieur|Г-н|Г-жа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+){0,2}",
 }
 ENTITY = "(?U)" + "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 # A secret's value, without the word it is assigned to and the signs around it.
-SECRET_VALUE = rf"(?Us)^((?:(?:{PASSWORD}|{TOKEN})[\"']?\h*[:=])?[^\p{{L}}\p{{N}}]*)(.*?)([^\p{{L}}\p{{N}}]*)$"
+SECRET_VALUE = rf"(?Us)^((?:(?:{PASSWORD}|{TOKEN})[\"']?\h*[:=])?[^\p{{L}}\p{{N}}]*+)((?:.*[\p{{L}}\p{{N}}])?)(.*)$"
 HEXADECIMAL = "^(?=.*[0-9])(?=.*[a-f])[0-9a-f]{16,}$"
-COUNTRY_CODE = r"^\+[0-9]{1,3} ?"
+# Country codes of phone numbers: those of one and two digits; all others have three.
+COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}) ?"
 FEMALE_TITLE = r"^(?:Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Г-жа)\b"
 
 # Given names by gender and script, and syllables that family names are put together from.
@@ -78,6 +87,8 @@ ALPHABETS = {
     r"\p{L}": _letters("a", "z"),
     r"\p{N}": "0123456789",
 }
+# Syllables that follow a given name, so that there are some hundred thousand for each gender and script.
+GIVEN_SYLLABLES = 4
 # Draws after which surrogates become longer with each further one, as those of the same length may be used up.
 DRAWS_OF_SAME_LENGTH = 4
 
@@ -106,7 +117,9 @@ def identities(entity: str) -> Column:
         F.when(is_a("email"), one("email", F.lower(whole)))
         .when(is_a("secret"), one("secret", F.regexp_extract(whole, SECRET_VALUE, 2)))
         .when(is_a("address"), one("address", whole))
-        .when(is_a("card", "phone"), one("number", F.regexp_replace(F.regexp_replace(whole, COUNTRY_CODE, ""), "[^0-9]", "")))
+        .when(is_a("long address"), one("long address", F.lower(whole)))
+        .when(is_a("account"), one("account", F.regexp_replace(whole, " ", "")))
+        .when(is_a("card", "phone", "insurance number"), one("number", F.regexp_replace(F.regexp_replace(whole, COUNTRY_CODE, ""), "[^0-9]", "")))
         .otherwise(persons)
     )
     return F.filter(found, lambda x: x["value"].rlike(r"[\p{L}\p{N}]"))
@@ -119,17 +132,17 @@ def surrogate(kind: str, value: str, key: str, draw: int = 0) -> Column:
     longer = max(draw - DRAWS_OF_SAME_LENGTH + 1, 0)
     number = lambda place, size: F.pmod(F.xxhash64(digest, place), F.lit(size)).cast("int")
     pick = lambda alphabet, place: F.substring(F.lit(alphabet), number(place, len(alphabet)) + 1, F.lit(1))
-    hexadecimal = (kind == "secret") & value.rlike(HEXADECIMAL)
+    hexadecimal = (kind == "long address") | (kind == "secret") & value.rlike(HEXADECIMAL)
 
     def character(c: Column, i: Column) -> Column:
         # Marks go with the letters that they belonged to.
-        new = F.when(hexadecimal, pick("0123456789abcdef", i)).when(c.rlike(r"\p{M}"), "")
+        new = F.when(hexadecimal & c.rlike("[0-9a-f]"), pick("0123456789abcdef", i)).when(c.rlike(r"\p{M}"), "")
         for pattern, alphabet in ALPHABETS.items():
             new = new.when(c.rlike(pattern), pick(alphabet, i))
         return new.otherwise(c)
 
-    # The mark of access keys and the last part of e-mail addresses stay.
-    before = F.when(kind == "secret", F.regexp_extract(value, "^(AKIA)", 1)).otherwise("")
+    # The mark of access keys, the country of accounts and the last part of e-mail addresses stay.
+    before = F.when(kind == "secret", F.regexp_extract(value, "^(AKIA)", 1)).when(kind == "account", F.substring(value, 1, 2)).otherwise("")
     after = F.when(kind == "email", F.regexp_extract(value, r"(\.[^.]*)$", 1)).otherwise("")
     drawn = F.substring(value, F.length(before) + 1, F.length(value) - F.length(before) - F.length(after))
     redrawn = F.concat(before, F.array_join(F.transform(F.split(F.concat(F.lit("0" * longer), drawn), ""), character), ""), after)
@@ -141,12 +154,11 @@ def surrogate(kind: str, value: str, key: str, draw: int = 0) -> Column:
     script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     name = F.when(script == "latin", F.initcap(syllables("latin", 6 + longer))).otherwise(F.initcap(syllables("cyrillic", 6 + longer)))
     for (gender, letters), names in GIVEN_NAMES.items():
-        # There are few given names, so that later draws add syllables at once.
-        given = F.concat(F.get(F.array(*map(F.lit, names)), number(F.lit(-1), len(names))), syllables(letters, draw))
+        given = F.concat(F.get(F.array(*map(F.lit, names)), number(F.lit(-1), len(names))), syllables(letters, GIVEN_SYLLABLES + longer))
         name = F.when((kind == gender) & (script == letters), given).otherwise(name)
 
     octets = F.concat_ws(".", *((number(F.lit(place), 254) + 1).cast("string") for place in range(4 + longer)))
-    return F.when(kind == "address", octets).when(kind.isin("email", "secret", "number"), redrawn).otherwise(name)
+    return F.when(kind == "address", octets).when(kind.isin("email", "secret", "number", "account", "long address"), redrawn).otherwise(name)
 
 
 def written_like(entity: str, kind: str, surrogates: str) -> Column:
@@ -163,7 +175,8 @@ def written_like(entity: str, kind: str, surrogates: str) -> Column:
     return (
         F.when(kind == "email", F.array_join(cased, ""))
         .when(kind == "secret", F.concat(F.regexp_extract(whole, SECRET_VALUE, 1), new, F.regexp_extract(whole, SECRET_VALUE, 3)))
-        .when(kind == "address", new)
+        .when(kind.isin("address", "long address"), new)
+        .when(kind == "account", F.when(whole.contains(" "), F.trim(F.regexp_replace(new, "(.{4})", "$1 "))).otherwise(new))
         .when(kind == "number", F.concat(code, F.array_join(placed, ""), F.substring(new, digits_in(rest) + 1, F.length(new))))
         .otherwise(F.concat_ws(" ", F.get(F.split(whole, " "), F.lit(0)), surrogates))
     )
