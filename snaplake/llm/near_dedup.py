@@ -23,8 +23,9 @@ from snaplake.session import cut_lineage
 BANDS = 30
 BAND_ROWS = 5
 RING_SLOTS = 1 << 20
-# Documents of one candidate cluster are compared in blocks of about this many shingles a side.
+# Documents of one candidate cluster are compared in blocks of about this many shingles and documents a side.
 BLOCK_SHINGLES = 100_000
+BLOCK_DOCUMENTS = 2_000
 
 
 def near_duplicates(
@@ -74,24 +75,22 @@ def _confirmed_links(texts: DataFrame, classes: DataFrame, shingle_words: int, p
     members = cut_lineage(
         texts.join(clusters, "doc_id").mapInArrow(_sets(shingle_words), "doc_id bigint, cluster bigint, closeness bigint, shingles array<bigint>")
     )
-    centres = members.groupBy("cluster").agg(
-        F.max_by("doc_id", F.struct("closeness", "doc_id")).alias("centre"), F.sum(F.size("shingles")).alias("cluster_shingles")
-    )
+    blocks = F.greatest(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES), F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS))
+    centres = members.groupBy("cluster").agg(F.max_by("doc_id", F.struct("closeness", "doc_id")).alias("centre"), blocks.alias("parts"))
     centre_sets = members.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("centre_shingles"))
     shared = F.size(F.array_intersect("shingles", "centre_shingles"))
     either = F.size("shingles") + F.size("centre_shingles") - shared
     compared = cut_lineage(
         members.join(centres.join(centre_sets, "centre"), "cluster").select(
-            "doc_id", "cluster", "centre", "cluster_shingles", (shared * 100 >= either * percent).alias("linked")
+            "doc_id", "cluster", "centre", "parts", (shared * 100 >= either * percent).alias("linked")
         )
     )
 
     open_docs = compared.where("not linked").select("doc_id")
-    open_clusters = compared.where("not linked").select("cluster", "cluster_shingles").distinct()
+    open_clusters = compared.where("not linked").select("cluster", "parts").distinct()
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     dealt = (
         members.join(open_clusters, "cluster")
-        .withColumn("parts", F.ceil(F.col("cluster_shingles") / BLOCK_SHINGLES))
         .select("cluster", "doc_id", "shingles", "parts", part.alias("part"))
     )
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1))

@@ -15,8 +15,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
-_BASE = 0x9E3779B97F4A7C15
-_powers = np.ones(1, np.uint64)
 
 # Which bytes separate words: ASCII white space, or every ASCII character that is not a letter.
 WHITE_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -68,26 +66,51 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
-def powers(count: int) -> np.ndarray:
-    """The first `count` powers of the polynomial base, modulo 2^64."""
-    global _powers
-    if len(_powers) < count:
-        factors = np.full(max(count, 4096), _BASE, np.uint64)
-        factors[0] = 1
-        _powers = np.cumprod(factors)
-    return _powers[:count]
+def powers(base: int, count: int, prime: int) -> np.ndarray:
+    """The first `count` powers of `base`, modulo `prime` (below 2^31)."""
+    found = np.ones(1, np.uint64)
+    while len(found) < count:
+        found = np.concatenate((found, found * np.uint64(pow(base, len(found), prime)) % np.uint64(prime)))
+    return found[:count]
+
+
+# A word's hash holds its bytes' polynomial modulo two primes. Words are summed up in pieces, so that the powers
+# of a piece are all that long words need.
+PIECE = 1 << 16
+BASES = {(1 << 31) - 1: 1_580_030_173, (1 << 31) - 19: 817_504_253}
+POWERS = {prime: powers(base, PIECE, prime) for prime, base in BASES.items()}
 
 
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range; ranges are ascending, not empty and don't overlap."""
+    """A 64-bit hash of each byte range; ranges are ascending, not empty and don't overlap.
+
+    Besides the result, memory follows the number of ranges and the block size, not the ranges' lengths.
+    """
     if not len(starts):
         return np.empty(0, np.uint64)
     lengths = ends - starts
-    first = np.cumsum(lengths) - lengths
-    place = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
-    inside = data[place + np.repeat(starts, lengths)].astype(np.uint64) + np.uint64(1)
-    sums = np.add.reduceat(inside * powers(int(lengths.max()))[place], first)
-    return mix(sums + lengths.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+    pieces = -(-lengths // PIECE)
+    first = np.cumsum(pieces) - pieces
+    number = np.arange(int(pieces.sum())) - np.repeat(first, pieces)
+    begin = np.repeat(starts, pieces) + number * PIECE
+    size = np.minimum(np.repeat(ends, pieces) - begin, PIECE)
+    upto = np.cumsum(size)
+    sums = {prime: np.empty(len(begin), np.uint64) for prime in BASES}
+    done = 0
+    while done < len(begin):
+        stop = int(np.searchsorted(upto, upto[done] + BLOCK_BYTES, "right"))
+        part, inner = slice(done, stop), np.cumsum(size[done:stop]) - size[done:stop]
+        place = np.arange(int(size[part].sum())) - np.repeat(inner, size[part])
+        inside = data[place + np.repeat(begin[part], size[part])].astype(np.uint64) + np.uint64(1)
+        for prime in BASES:
+            sums[prime][part] = np.add.reduceat(inside * POWERS[prime][place], inner) % np.uint64(prime)
+        done = stop
+    if len(begin) > len(starts):
+        for prime, base in BASES.items():
+            shifts = powers(pow(base, PIECE, prime), int(pieces.max()), prime)
+            sums[prime] = np.add.reduceat(sums[prime] * shifts[number] % np.uint64(prime), first) % np.uint64(prime)
+    one, other = sums.values()
+    return mix((one << np.uint64(32) | other) + lengths.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 
 def words_of(block: Block, separators: np.ndarray = WHITE_SPACE) -> Words:
