@@ -16,7 +16,7 @@ from snaplake.functions.casts import lenient_int
 from snaplake.functions.dates import lenient_date
 from snaplake.operators import lines as lines_ops
 from snaplake.operators import project, reshape, serialize, typed
-from snaplake.plans import approx, graph, ingest, landing
+from snaplake.plans import approx, circles, graph, ingest, landing
 from snaplake.plans import controllers as ctl
 from snaplake.plans import history as hist
 from snaplake.plans import ownership, persons
@@ -552,6 +552,17 @@ def trace_to_individuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.trace_to_individuals(records, graph.corporate_control_edges(records))
 
 
+def gatekeeper_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every company, the companies that all control over it passes through, and how many depend on it."""
+    return graph.gatekeepers(corporate_control_edges(spark, tables_dir))
+
+
+def dense_control_circles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The densest circle of people and companies that each person and company of the latest snapshot is in."""
+    records = cut_lineage(_latest(spark, tables_dir, "company_number", "registration_number", "ceased", "ceased_on", *PERSON))
+    return circles.dense_circles(circles.person_company_ties(records))
+
+
 # --- archives, landing and ingestion -----------------------------------------------------------
 
 # The recorded download responses cover this snapshot of 31 parts, requested from this address.
