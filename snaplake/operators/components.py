@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.session import cut_lineage
+from snaplake.session import cut_lineage, stored
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -13,8 +13,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
     Min-label propagation with pointer jumping: each round a node takes the smallest label among itself
     and its neighbours, then the label of that label, so labels travel exponentially fast along chains.
-    Rounds end when no label changes. Each round's state is cut to the shared checkpoint folder and says
-    whether a label changed, so the stop test reads the stored round. A node with very many edges costs
+    Rounds end when no label changes. Each round's state is a table in the shared work folder and says whether a
+    label changed, so the stop test reads the stored round. A checkpoint would also keep what the planner knows of
+    earlier rounds, and planning would take twice as long with each one. A node with very many edges costs
     one partial row per task in the grouping, and its join partition is split by adaptive execution.
     """
     pairs = edges.select(F.col(src).alias("node"), F.col(dst).alias("other"))
@@ -30,7 +31,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         best = mine.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         via = labels.select(F.col("node").alias("label"), F.col("label").alias("via"))
         jumped = best.join(via, "label", "left").select("node", F.least("label", F.coalesce("via", "label")).alias("label"), "old")
-        state = cut_lineage(jumped.select("node", "label", (F.col("label") != F.col("old")).alias("changed")))
+        state = stored(jumped.select("node", "label", (F.col("label") != F.col("old")).alias("changed")), "components")
         labels = state.select("node", "label")
         if state.where("changed").isEmpty():
             return labels.withColumnRenamed("label", "component")
