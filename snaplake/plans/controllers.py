@@ -415,19 +415,25 @@ def controllers_in_force(records: DataFrame, months: int = 3) -> DataFrame:
     period and statements are left out. controllers counts the company's records in force that day. `months`
     is the distance between the days looked at, which start from a January.
 
-    Each record is dealt to the days it covers, so no record meets another. The counts of a company's days are
-    added up inside each task first, and go back to the records as one row a day.
+    Records are counted by company and day first. They then meet one row for each company, which lists its
+    counted days, and take from it the days they cover. So the many rows of the result are never joined.
     """
     epoch, last_day = F.lit(EPOCH), F.col("snapshot_date")
     known = (F.col("notified_on") != epoch) & ~(F.col("ceased") & (F.col("ceased_on") == epoch))
     until = F.when(F.col("ceased_on") == epoch, last_day).otherwise(F.least(F.date_sub("ceased_on", 1), last_day))
     year = F.trunc("notified_on", "year")
     every_day = F.sequence(year, F.greatest(F.col("until"), year), F.make_interval(months=F.lit(months)))
-    covered = F.filter(every_day, lambda day: (day >= F.col("notified_on")) & (day <= F.col("until")))
-    in_force = (
-        records.where((F.col("kind") != KIND_STATEMENT) & known)
-        .select(normalize_company_number("company_number").alias("company_number"), "link", "kind", "notified_on", until.alias("until"))
-        .select(F.explode(covered).alias("on_date"), "company_number", "link", "kind")
+    covers = lambda day: (day >= F.col("notified_on")) & (day <= F.col("until"))
+    held = records.where((F.col("kind") != KIND_STATEMENT) & known).select(
+        normalize_company_number("company_number").alias("company_number"), "link", "kind", "notified_on", until.alias("until")
     )
-    counts = in_force.groupBy("on_date", "company_number").agg(F.count(F.lit(1)).alias("controllers"))
-    return in_force.join(counts, ["on_date", "company_number"]).select("on_date", "company_number", "link", "kind", "controllers")
+    counts = (
+        held.select("company_number", F.explode(F.filter(every_day, covers)).alias("on_date"))
+        .groupBy("company_number", "on_date")
+        .agg(F.count(F.lit(1)).alias("controllers"))
+    )
+    days = counts.groupBy("company_number").agg(F.collect_list(F.struct("on_date", "controllers")).alias("days"))
+    in_force = held.join(days, "company_number").select(
+        "company_number", "link", "kind", F.inline(F.filter("days", lambda day: covers(day["on_date"])))
+    )
+    return in_force.select("on_date", "company_number", "link", "kind", "controllers")

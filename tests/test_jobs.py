@@ -111,3 +111,13 @@ def test_reports_shuffle_only_the_columns_they_read(spark, odd_dir):
 def test_history_parses_the_lines_once(spark, odd_dir):
     plan = jobs.new_controllers_by_snapshot(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "parse_json" not in plan and "psc_lines" not in plan
+
+
+def test_controllers_in_force_are_not_broadcast(spark, small_dir, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    try:
+        jobs.controllers_in_force(spark, small_dir).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
