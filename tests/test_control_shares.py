@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from snaplake.plans import controllers, ownership
+from snaplake.session import stored
 
 EPOCH = dt.date(1970, 1, 1)
 DAY = dt.date(2026, 1, 20)
@@ -120,3 +121,20 @@ def test_controllers_of_each_quarter_equal_checking_every_day(spark):
     got = controllers.controllers_in_force(spark.createDataFrame(rows, RECORDS)).collect()
     assert {tuple(r)[:4] for r in got} == expected and len(got) == len(expected) > 100
     assert all(r.controllers == counts[r.on_date, r.company_number] for r in got)
+
+
+def test_share_rounds_leave_settled_totals_alone(spark, monkeypatch):
+    sizes = []
+
+    def counted(frame, label):
+        kept = stored(frame, label)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(ownership, "stored", counted)
+    alone = [(f"C{i}", f"p{i}", 0.5, 0.75) for i in range(100)]
+    rows = [*alone, ("R1", "R2", 0.75, 0.75), ("R2", "R1", 0.5, 0.75), ("R1", "t", 0.25, 0.25)]
+    got = ownership.effective_shares(spark.createDataFrame(rows, "company string, holder string, low double, high double"))
+    assert got.count() == 102
+    # Holdings, own holdings and those between companies are stored once; the rounds hold the ring's two totals at most.
+    assert sizes[:3] == [103, 101, 2] and len(sizes) > 10 and max(sizes[3:]) == 2
