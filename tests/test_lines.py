@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from conftest import lines_frame
 from fixtures_data import BLANK, REJECTED, VALID
+from snaplake.functions.dates import lenient_date
 from snaplake.operators.lines import drop_blank_lines, parse_typed, split_rejects
 
 
@@ -74,3 +75,16 @@ def test_spread_leaves_large_inputs_alone(spark):
     assert spread(many) is many
     one = spark.range(0, 1000, numPartitions=1)
     assert spread(one).rdd.getNumPartitions() == cores
+
+
+def test_record_of_a_line_is_cast_once(spark):
+    lines = spark.createDataFrame([('{"company_number": "1", "data": {"name": "A"}}',)], "value string")
+    records = parse_typed(lines).select("company_number", "data")
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("$[0]") == 1
+    assert records.select("company_number", "data.name").collect() == [("1", "A")]
+
+
+def test_dates_with_anything_after_them_are_none(spark):
+    texts = ["2016-2-29", "2015-2-29", "2016-02-01\n", "2016-02-01T00", "2016-02", "02016-02-01"]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").where(lenient_date("t").isNotNull()).collect()
+    assert found == [("2016-2-29",)]
