@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snaplake.functions.text import unicode_trim
-from snaplake.operators.lines import drop_blank_lines
+from snaplake.functions.text import trimmed_line
+from snaplake.operators.lines import deal_lines, drop_blank_lines
 from snaplake.operators.project import project_record
 from snaplake.operators.reshape import cast_types, explode_lists, flatten_structs, order_fields
 from snaplake.operators.typed import REASON_MALFORMED, classify_lines, is_single_json_object, parse_json_once
@@ -70,7 +70,7 @@ def ingest_wide_from_lines(spark: SparkSession, lines: DataFrame, out_dir: str)
     Law: accepted + rejected + blank = input rows.
     """
     lineage = ["snapshot_date", "source_file", "line_no"]
-    classified, flat, rejects = wide_tables(spread(lines), lineage, ["source_file", "line_no", "snapshot_date", "value"])
+    classified, flat, rejects = wide_tables(deal_lines(lines), lineage, ["source_file", "line_no", "snapshot_date", "value"])
     classified.persist(StorageLevel.DISK_ONLY)
     try:
         write_parquet(flat, f"{out_dir}/flat", partition_by=["snapshot_date"])
@@ -189,7 +189,7 @@ def long_from_lines(
     record's own columns. `int_casts` defaults to 8-bit birth month and year; {"year": "smallint"}
     keeps real birth years.
     """
-    trimmed = spread(lines).withColumn("value", unicode_trim("value")).where(F.length("value") > 0)
+    trimmed = deal_lines(lines).withColumn("value", trimmed_line("value")).where(F.length("value") > 0)
     parsed = parse_json_once(trimmed)
     is_obj = is_single_json_object()
     objects = parsed.where(is_obj).drop("_parsed")
@@ -215,7 +215,7 @@ def read_ndjson_inferred(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     record keeps its line's snapshot_date, source_file and line_no after its own fields. The records are
     written to `out_dir` and read back.
     """
-    trimmed = spread(lines).withColumn("value", unicode_trim("value")).where(F.length("value") > 0)
+    trimmed = deal_lines(lines).withColumn("value", trimmed_line("value")).where(F.length("value") > 0)
     parsed = parse_json_once(trimmed)
     objects = parsed.where(is_single_json_object()).drop("_parsed")
     schema = order_fields(infer_json_schema(objects), RECORD_LAYOUT)

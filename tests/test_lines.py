@@ -88,3 +88,25 @@ def test_dates_with_anything_after_them_are_none(spark):
     texts = ["2016-2-29", "2015-2-29", "2016-02-01\n", "2016-02-01T00", "2016-02", "02016-02-01"]
     found = spark.createDataFrame([(t,) for t in texts], "t string").where(lenient_date("t").isNotNull()).collect()
     assert found == [("2016-2-29",)]
+
+
+def test_filters_on_records_repeat_no_step(spark):
+    from snaplake.plans.records import accepted_flat
+
+    flat = accepted_flat(parse_typed(lines_frame(spark, VALID))).where("link <> 'x' and kind <> 'y'")
+    plan = flat._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$[0]") == 1
+    assert plan.count("from_json(") == 1
+
+
+def test_lines_in_few_partitions_are_dealt_over_all_cores(spark):
+    from snaplake.operators.lines import deal_lines
+
+    cores = spark.sparkContext.defaultParallelism
+    # Many partitions, but one holds every row, as with a file of one row group.
+    held = spark.range(0, 100_000, numPartitions=cores * 2).where("id < 1000").selectExpr("id as line_no", "'{}' as value")
+    dealt = deal_lines(held)
+    filled = dealt.groupBy(F.spark_partition_id()).count().count()
+    assert filled == cores
+    assert sorted(dealt.collect()) == sorted(held.collect())
+    assert deal_lines(dealt) is dealt
