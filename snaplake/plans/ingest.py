@@ -15,7 +15,7 @@ import contextlib
 import re
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,7 @@ from snaplake.functions.text import trimmed_line
 from snaplake.operators.lines import deal_lines, drop_blank_lines
 from snaplake.operators.project import project_record
 from snaplake.operators.reshape import cast_types, explode_lists, flatten_structs, order_fields
-from snaplake.operators.typed import REASON_MALFORMED, classify_lines, is_single_json_object, parse_json_once
+from snaplake.operators.typed import REASON_MALFORMED, classify_lines, is_single_json_object, parse_json_once, record_variant
 from snaplake.registry import FLAT_LAYOUT, LONG_DATE_COLUMNS, LONG_INT_CASTS, RECORD_LAYOUT
 from snaplake.session import spread
 from snaplake.sinks.files import read_csv, write_csv, write_parquet
@@ -138,13 +138,17 @@ def case_sensitive_session(spark: SparkSession) -> SparkSession:
     return session
 
 
-def infer_json_schema(values: DataFrame) -> T.StructType:
+def infer_json_schema(values: DataFrame, record: Column | None = None) -> T.StructType:
     """One JSON schema over every `value` that is a JSON object, found in a single aggregation.
 
     Keys are case-sensitive; a field seen with two JSON types becomes a string, as does one that is only
-    ever null; whole numbers are long integers, others doubles; empty objects are dropped.
+    ever null; whole numbers are long integers, others doubles; empty objects are dropped. Where the rows are
+    known to be objects and have been parsed already, `record` is the parsed object, which spares parsing `value` again.
     """
-    seen = values.select(F.try_parse_json("value").alias("v")).where(F.schema_of_variant("v").startswith("OBJECT"))
+    if record is None:
+        seen = values.select(F.try_parse_json("value").alias("v")).where(F.schema_of_variant("v").startswith("OBJECT"))
+    else:
+        seen = values.select(record.alias("v"))
     found = seen.agg(F.schema_of_variant_agg("v")).first()[0]
     named = re.sub(r"`(?:[^`]|``)*`|OBJECT<", lambda part: "STRUCT<" if part[0] == "OBJECT<" else part[0], found)
     schema = _column_type(T.DataType.fromDDL(named)) if found.startswith("OBJECT") else None
@@ -192,11 +196,11 @@ def long_from_lines(
     trimmed = deal_lines(lines).withColumn("value", trimmed_line("value")).where(F.length("value") > 0)
     parsed = parse_json_once(trimmed)
     is_obj = is_single_json_object()
-    objects = parsed.where(is_obj).drop("_parsed")
+    objects = parsed.where(is_obj)
     rejects = parsed.where(~is_obj).select(
         "source_file", "line_no", "snapshot_date", "value", F.lit(REASON_MALFORMED).alias("reason")
     )
-    schema = order_fields(infer_json_schema(objects), RECORD_LAYOUT)
+    schema = order_fields(infer_json_schema(objects, record_variant()), RECORD_LAYOUT)
     with case_sensitive(spark):
         records = objects.select(*keep, F.from_json("value", schema).alias("r"))
         flat = flatten_structs(records.select("r.*", *[F.col(k).alias(f"__{k}") for k in keep]))
@@ -217,8 +221,8 @@ def read_ndjson_inferred(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     """
     trimmed = deal_lines(lines).withColumn("value", trimmed_line("value")).where(F.length("value") > 0)
     parsed = parse_json_once(trimmed)
-    objects = parsed.where(is_single_json_object()).drop("_parsed")
-    schema = order_fields(infer_json_schema(objects), RECORD_LAYOUT)
+    objects = parsed.where(is_single_json_object())
+    schema = order_fields(infer_json_schema(objects, record_variant()), RECORD_LAYOUT)
     keep = ["snapshot_date", "source_file", "line_no"]
     with case_sensitive(spark):
         records = objects.select(F.from_json("value", schema).alias("r"), *keep).select("r.*", *keep)

@@ -110,3 +110,14 @@ def test_lines_in_few_partitions_are_dealt_over_all_cores(spark):
     assert filled == cores
     assert sorted(dealt.collect()) == sorted(held.collect())
     assert deal_lines(dealt) is dealt
+
+
+def test_schema_of_parsed_lines_is_that_of_their_text(spark):
+    from snaplake.operators.typed import json_object_lines, record_variant
+    from snaplake.plans.ingest import infer_json_schema
+
+    texts = ['{"a": 1, "B": {"c": [null]}, "d": {}}', '{"a": "x", "b": {"c": 1.5}}', '{"a": 2} more', "[1]"]
+    objects = json_object_lines(lines_frame(spark, texts))
+    schema = infer_json_schema(objects, record_variant())
+    assert schema == infer_json_schema(objects.select("value"))
+    assert sorted(schema.fieldNames()) == ["B", "a", "b"]
