@@ -107,28 +107,30 @@ def new_controllers_by_snapshot(obs: DataFrame) -> DataFrame:
 
 
 def notification_lag(obs: DataFrame) -> DataFrame:
-    """Days from notification to first listing, for links first observed after the earliest date."""
-    first = obs.groupBy("link").agg(F.min("snapshot_date").alias("first_date"))
-    earliest = obs.select(F.min("snapshot_date")).scalar()
-    notified = (
-        obs.join(first, "link")
-        .where((F.col("snapshot_date") == F.col("first_date")) & (F.col("first_date") > earliest))
-        .groupBy("link", "first_date")
-        .agg(F.min("notified_on").alias("notified_on"))
-        .where(F.col("notified_on").isNotNull())
-    )
-    lag = F.datediff("first_date", "notified_on")
-    return (
-        notified.select(F.col("first_date").alias("snapshot_date"), lag.alias("lag"))
+    """Days from notification to first listing, for links first observed after the earliest date.
+
+    A link's smallest (date, notification) is all that is needed of it, so observations are read once and
+    combined before they are shuffled.
+    """
+    # Nulls come first in an order, so a missing notification is put behind the others by a flag.
+    seen = F.struct("snapshot_date", F.col("notified_on").isNull().alias("missing"), "notified_on")
+    first = obs.where(F.col("snapshot_date").isNotNull()).groupBy("link").agg(F.min(seen).alias("first")).select("link", "first.*")
+    # Observations without a link tell of no link's lag, only of their date.
+    lag = F.when(F.col("link").isNotNull(), F.datediff("snapshot_date", "notified_on"))
+    by_date = (
+        first.select("snapshot_date", lag.alias("lag"))
         .groupBy("snapshot_date")
         .agg(
-            F.count(F.lit(1)).alias("links"),
+            F.count("lag").alias("links"),
             F.min("lag").cast("int").alias("min_lag"),
             F.max("lag").cast("int").alias("max_lag"),
             F.avg("lag").alias("mean_lag"),
             F.count(F.when(F.col("lag") < 0, F.lit(1))).alias("future"),
         )
     )
+    # One row per observed date is left, the earliest among them.
+    earliest = F.min("snapshot_date").over(Window.partitionBy())
+    return by_date.withColumn("earliest", earliest).where("snapshot_date > earliest and links > 0").drop("earliest")
 
 
 def history_scd2(obs: DataFrame) -> DataFrame:
