@@ -208,6 +208,15 @@ def test_bracket_depth_ignores_strings_and_survives_long_text(spark):
     assert [r[0] for r in df.select(bracket_depth("value")).collect()] == [1, 4, 4, 1, 3]
 
 
+def test_nesting_is_followed_only_where_a_text_has_many_brackets(spark):
+    from snaplake.plans.quality import nesting_bound
+
+    # Invented texts: few openings are counted, brackets of strings included; many are followed.
+    rows = ['{"a":[{"b":1}]}', '{"a":"[[{"}', '{"a":[' + ",".join(["[1]"] * 50) + "]}", "[" * 20 + "]" * 20]
+    df = spark.createDataFrame([(r,) for r in rows], "value string")
+    assert [r[0] for r in df.select(nesting_bound("value")).collect()] == [3, 4, 3, 20]
+
+
 def test_sanctioned_controllers(spark):
     from conftest import lines_frame
     from snaplake.plans.controllers import sanctioned_controllers
